@@ -295,3 +295,119 @@ def log_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_endpoint_hits_approx_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return endpoint_hits_approx_top(log_table(spark, data_dir), k)
+
+
+# --- reference SQL (DuckDB dialect) over the raw `access_lines` table ------------
+# Each statement states a report's result independently of the Spark plan; the
+# tests run it in DuckDB and compare the rows.
+
+_REQUEST = r'"(\S+)\s(\S+)\s*(\S*)"\s*(\S*)\s*(\S*)'
+_LOG_DATE = r"(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2})"
+
+PARSED_LOG_SQL = f"""
+WITH raw AS (
+  SELECT line_id, file_name, value,
+         regexp_extract(value, '{_REQUEST}', 4) AS status_text,
+         regexp_extract(value, '{_REQUEST}', 5) AS size_text
+  FROM access_lines
+), log AS (
+  SELECT line_id, file_name, value,
+         regexp_extract(value, '^(\\S+)\\s', 1) AS host,
+         regexp_extract(value, '{_REQUEST}', 1) AS method,
+         regexp_extract(value, '{_REQUEST}', 2) AS endpoint,
+         regexp_extract(value, '{_REQUEST}', 3) AS protocol,
+         CASE WHEN regexp_full_match(status_text, '[0-9]{{3}}') THEN CAST(status_text AS INTEGER) END AS status,
+         CASE WHEN regexp_full_match(size_text, '[0-9]+') THEN TRY_CAST(size_text AS BIGINT) END AS content_size,
+         try_strptime(regexp_extract(value, '{_LOG_DATE}', 1), '%d/%b/%Y:%H:%M:%S') AS datetime
+  FROM raw
+)
+"""
+
+ACCESS_LOG_PARSE_SQL = PARSED_LOG_SQL + """
+SELECT line_id, host, method, endpoint, protocol, status, content_size, datetime FROM log"""
+
+PARSED_LOG_ROWS_SQL = PARSED_LOG_SQL + """
+SELECT host, method, endpoint, protocol, status, content_size, datetime FROM log"""
+
+PROTOCOL_COUNTS_SQL = PARSED_LOG_SQL + """
+SELECT protocol, count(*) AS requests FROM log GROUP BY protocol"""
+
+STATUS_COUNTS_SQL = PARSED_LOG_SQL + """
+SELECT status, count(*) AS requests FROM log GROUP BY status
+ORDER BY requests DESC, status ASC NULLS LAST"""
+
+METHOD_COUNTS_SQL = PARSED_LOG_SQL + """
+SELECT method, count(*) AS requests FROM log GROUP BY method ORDER BY requests DESC, method"""
+
+TOP_ENDPOINTS_BY_BYTES_SQL = PARSED_LOG_SQL + """
+SELECT endpoint, CAST(sum(content_size) AS BIGINT) AS total_bytes FROM log GROUP BY endpoint
+ORDER BY total_bytes DESC NULLS LAST, endpoint LIMIT 5"""
+
+TOP_ENDPOINTS_BY_HITS_SQL = PARSED_LOG_SQL + """
+SELECT endpoint, count(*) AS requests FROM log GROUP BY endpoint
+ORDER BY requests DESC, endpoint LIMIT 5"""
+
+BYTES_BY_DAY_SQL = PARSED_LOG_SQL + """
+SELECT strftime(datetime, '%Y/%m/%d') AS day, CAST(sum(content_size) AS BIGINT) AS total_bytes
+FROM log GROUP BY day ORDER BY total_bytes DESC NULLS LAST, day ASC NULLS LAST"""
+
+TOP_HOSTS_SQL = PARSED_LOG_SQL + """
+SELECT host, count(*) AS requests FROM log GROUP BY host ORDER BY requests DESC, host LIMIT 5"""
+
+TOP_HOURS_SQL = PARSED_LOG_SQL + """
+SELECT CAST(hour(datetime) AS INTEGER) AS hour, CAST(sum(content_size) AS BIGINT) AS total_bytes
+FROM log GROUP BY 1 ORDER BY total_bytes DESC NULLS LAST, hour ASC NULLS LAST LIMIT 5"""
+
+NOT_FOUND_BY_DAY_SQL = PARSED_LOG_SQL + """
+SELECT strftime(datetime, '%Y/%m/%d') AS day, count(*) AS requests FROM log WHERE status = 404
+GROUP BY day ORDER BY day ASC NULLS LAST"""
+
+PARSE_TIME_SQL = PARSED_LOG_SQL + """
+SELECT line_id, datetime FROM log"""
+
+PARSE_QUALITY_SQL = PARSED_LOG_SQL + """
+SELECT count(*) AS lines,
+       CAST(count_if(regexp_full_match(value, '\\s*')) AS BIGINT) AS blank_lines,
+       CAST(count_if(host = '') AS BIGINT) AS no_host,
+       CAST(count_if(method = '') AS BIGINT) AS no_request,
+       CAST(count_if(status IS NULL) AS BIGINT) AS no_status,
+       CAST(count_if(content_size IS NULL) AS BIGINT) AS no_size,
+       CAST(count_if(datetime IS NULL) AS BIGINT) AS no_datetime
+FROM log"""
+
+DEDUP_LINES_SQL = """
+SELECT value, min(line_id) AS first_line_id, count(*) AS copies FROM access_lines GROUP BY value"""
+
+LATE_ARRIVALS_SQL = PARSED_LOG_SQL + """
+, dated AS (
+  SELECT file_name,
+         CAST(try_strptime(regexp_extract(file_name, 'access_(\\d{4}-\\d{2}-\\d{2})\\.log', 1), '%Y-%m-%d') AS DATE) AS file_day,
+         CAST(datetime AS DATE) AS log_day
+  FROM log)
+SELECT file_name, file_day, count(*) AS lines, CAST(count_if(log_day < file_day) AS BIGINT) AS late_lines
+FROM dated GROUP BY file_name, file_day"""
+
+DAILY_UNIQUE_HOSTS_SQL = PARSED_LOG_SQL + """
+SELECT strftime(datetime, '%Y/%m/%d') AS day, count(DISTINCT host) AS hosts FROM log
+WHERE datetime IS NOT NULL GROUP BY day ORDER BY day"""
+
+TOP_404_ENDPOINTS_SQL = PARSED_LOG_SQL + """
+SELECT endpoint, count(*) AS requests FROM log WHERE status = 404 GROUP BY endpoint
+ORDER BY requests DESC, endpoint LIMIT 10"""
+
+HOURLY_TRAFFIC_BY_DAY_SQL = PARSED_LOG_SQL + """
+SELECT strftime(datetime, '%Y/%m/%d') AS day, CAST(hour(datetime) AS INTEGER) AS hour,
+       count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS total_bytes
+FROM log WHERE datetime IS NOT NULL GROUP BY 1, 2 ORDER BY day, hour"""
+
+STATUS_BY_DAY_SQL = PARSED_LOG_SQL + """
+SELECT strftime(datetime, '%Y/%m/%d') AS day, status, count(*) AS requests
+FROM log WHERE datetime IS NOT NULL GROUP BY 1, 2 ORDER BY day, status ASC NULLS LAST"""
+
+WINDOW_COUNTS_SQL = PARSED_LOG_SQL + """
+SELECT time_bucket(INTERVAL 10 minute, datetime) AS window_start, count(*) AS requests,
+       CAST(sum(content_size) AS BIGINT) AS total_bytes
+FROM log WHERE datetime IS NOT NULL GROUP BY 1"""
+
+STATUS_TOTALS_SQL = PARSED_LOG_SQL + """
+SELECT status, count(*) AS requests FROM log GROUP BY status"""

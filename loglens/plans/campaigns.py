@@ -83,3 +83,43 @@ def campaign_surf_keywords(spark: SparkSession, data_dir: str, pattern: str = "s
 
 def campaign_clicks_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks_by_keyword(read_table(spark, data_dir, CAMPAIGNS_TABLE))
+
+
+# --- reference SQL (DuckDB dialect) over the `campaigns` table ---------------------
+
+_INT = "CASE WHEN regexp_full_match({c}, ' *-?[0-9]+ *') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+TYPED_CAMPAIGNS_SQL = f"""
+WITH lines AS (
+  SELECT string_split(concat_ws(chr(9), coalesce(keyword, ''), coalesce(campaign, ''), coalesce(day, ''),
+           coalesce(time_of_day, ''), coalesce(site, ''), coalesce(action, ''), coalesce(cpc, ''),
+           coalesce(country, ''), coalesce(placement, '')), chr(9)) AS f
+  FROM campaigns),
+typed AS (
+  SELECT nullif(f[1], '') AS keyword, nullif(f[2], '') AS campaign, nullif(f[3], '') AS day,
+         nullif(f[4], '') AS time_of_day, nullif(f[5], '') AS site,
+         {_INT.format(c="f[6]")} AS action, {_INT.format(c="f[7]")} AS cpc,
+         nullif(f[8], '') AS country, nullif(f[9], '') AS placement
+  FROM lines)
+"""
+
+CAMPAIGNS_SCAN_SQL = TYPED_CAMPAIGNS_SQL + "SELECT * FROM typed"
+
+CAMPAIGN_EXPORT_SQL = TYPED_CAMPAIGNS_SQL + """
+SELECT campaign, day, time_of_day, keyword, site, placement, action, cpc FROM typed"""
+
+CAMPAIGN_SCHEMA_SQL = """
+SELECT CAST(position AS INTEGER) AS position, col_name, data_type FROM (VALUES
+  (1, 'keyword', 'string'), (2, 'campaign', 'string'), (3, 'day', 'string'), (4, 'time_of_day', 'string'),
+  (5, 'site', 'string'), (6, 'action', 'int'), (7, 'cpc', 'int'), (8, 'country', 'string'),
+  (9, 'placement', 'string')) t(position, col_name, data_type)"""
+
+USA_EVENTS_SQL = "SELECT * FROM campaigns WHERE country = 'USA'"
+
+SURF_KEYWORDS_SQL = "SELECT * FROM campaigns WHERE regexp_full_match(keyword, 'surf.*')"
+
+CLICKS_BY_KEYWORD_SQL = f"""
+WITH typed AS (SELECT keyword, {_INT.format(c="action")} AS action, {_INT.format(c="cpc")} AS cpc FROM campaigns)
+SELECT keyword, count(*) AS events, CAST(count_if(action = 1) AS BIGINT) AS clicks,
+       CAST(coalesce(sum(CASE WHEN action = 1 THEN cpc END), 0) AS BIGINT) AS click_cost
+FROM typed GROUP BY keyword"""

@@ -119,3 +119,53 @@ def team_season_goals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_per_season(read_table(spark, data_dir, MATCHES_TABLE))
+
+
+# --- reference SQL (DuckDB dialect) over the `matches` table -------------------------
+
+_SIDES = """
+WITH sides AS (
+  SELECT season, home_team AS team, home_goals AS goals_for, away_goals AS goals_against, true AS is_home
+  FROM matches
+  UNION ALL
+  SELECT season, away_team, away_goals, home_goals, false FROM matches
+), busiest AS (
+  SELECT team FROM sides WHERE team IS NOT NULL GROUP BY team ORDER BY count(*) DESC, team LIMIT 1
+)
+"""
+
+_GOALS = "CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+
+MATCHES_SCAN_SQL = """
+WITH lines AS (
+  SELECT string_split(concat_ws('::', coalesce(match_id, ''), coalesce(season, ''), coalesce(matchday, ''),
+           coalesce(home_team, ''), coalesce(away_team, ''), coalesce(home_goals, ''),
+           coalesce(away_goals, ''), coalesce(match_date, ''), coalesce(stamp, '')), '::') AS f
+  FROM matches)
+SELECT f[1] AS match_id, f[2] AS season, f[3] AS matchday, f[4] AS home_team, f[5] AS away_team,
+       f[6] AS home_goals, f[7] AS away_goals, f[8] AS match_date,
+       regexp_replace(f[9], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS stamp
+FROM lines"""
+
+AWAY_GOAL_RECORD_SQL = _SIDES + f"""
+, per_season AS (
+  SELECT season, sum({_GOALS.format(c="away_goals")}) AS goles FROM matches
+  WHERE away_team = (SELECT team FROM busiest) GROUP BY season)
+SELECT CAST(goles AS BIGINT) AS goles FROM per_season ORDER BY goles DESC NULLS LAST LIMIT 1"""
+
+TEAM_SEASON_COUNTS_SQL = _SIDES + """
+SELECT team, count(DISTINCT season) AS seasons FROM sides WHERE team IS NOT NULL GROUP BY team"""
+
+TEAM_MATCHES_SQL = _SIDES + """
+SELECT * FROM matches WHERE home_team = (SELECT team FROM busiest) OR away_team = (SELECT team FROM busiest)"""
+
+TEAM_SEASON_GOALS_SQL = _SIDES + f"""
+SELECT team, season, count(*) AS matches,
+       CAST(coalesce(sum({_GOALS.format(c="goals_for")}), 0) AS BIGINT) AS goals_for,
+       CAST(coalesce(sum({_GOALS.format(c="goals_against")}), 0) AS BIGINT) AS goals_against
+FROM sides WHERE team IS NOT NULL AND season IS NOT NULL GROUP BY team, season"""
+
+SEASON_SUMMARY_SQL = _SIDES + f"""
+SELECT season, CAST(count_if(is_home) AS BIGINT) AS matches, count(DISTINCT team) AS teams,
+       CAST(coalesce(sum({_GOALS.format(c="goals_for")}), 0) AS BIGINT) AS goals
+FROM sides GROUP BY season ORDER BY season ASC NULLS LAST"""

@@ -82,3 +82,17 @@ def top_states(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def zips_scan_json(spark: SparkSession, path: str) -> DataFrame:
     return read_zip_json(spark, path)
+
+
+# --- reference SQL (DuckDB dialect) over the `zips` table ---------------------------
+
+ZIPS_JSON_SQL = "SELECT zip_id AS _id, city, loc, pop, state FROM zips"
+
+OVER_POPULATION_SQL = "SELECT * FROM zips WHERE pop > 10000"
+
+CITIES_WITH_MANY_SQL = "SELECT city FROM zips GROUP BY city HAVING count(*) > 100"
+
+STATE_POPULATION_SQL = "SELECT CAST(sum(pop) AS BIGINT) AS POBLACION FROM zips WHERE state = 'WI'"
+
+TOP_STATES_SQL = """
+SELECT state FROM zips GROUP BY state ORDER BY sum(pop) DESC NULLS LAST, state ASC NULLS LAST LIMIT 5"""

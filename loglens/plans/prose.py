@@ -59,3 +59,29 @@ def prose_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 
 def prose_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_value_counts(read_table(spark, data_dir, PROSE_TABLE))
+
+
+# --- reference SQL (DuckDB dialect) over the `prose_lines` table ---------------------
+
+_TOKENS = """CASE WHEN value = '' THEN ['']
+     WHEN regexp_replace(value, '[^A-Za-z0-9_]+$', '') = '' THEN []::VARCHAR[]
+     ELSE regexp_split_to_array(regexp_replace(value, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]') END"""
+
+LINE_COUNT_SQL = "SELECT count(*) AS lines FROM prose_lines"
+
+LINE_LENGTHS_SQL = "SELECT doc_id, line_no, CAST(length(value) AS INTEGER) AS length FROM prose_lines"
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS occurrences FROM (SELECT unnest({_TOKENS}) AS word FROM prose_lines) GROUP BY word"""
+
+TOP_WORDS_SQL = f"""
+SELECT word, count(*) AS occurrences FROM (SELECT unnest({_TOKENS}) AS word FROM prose_lines)
+WHERE word <> '' GROUP BY word ORDER BY occurrences DESC, word LIMIT 20"""
+
+VALUE_COUNTS_SQL = "SELECT value, count(*) AS occurrences FROM prose_lines GROUP BY value"
+
+BATCH_WORD_COUNT_SQL = f"""
+SELECT file_name, word, count(*) AS occurrences
+FROM (SELECT file_name, unnest({_TOKENS}) AS word FROM prose_lines) GROUP BY file_name, word"""
+
+SPOOL_LINES_SQL = "SELECT file_name, value FROM prose_lines"

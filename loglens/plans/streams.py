@@ -130,3 +130,14 @@ def spool_to_archive(spark: SparkSession, spool: str, out: str, checkpoint: str,
 
 def read_archive(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema("file_name string, value string").parquet(out)
+
+
+# --- reference SQL (DuckDB dialect) over the tables the spool files come from ---------
+
+BUCKETED_ARCHIVE_SQL = """
+WITH t AS (SELECT value, time_bucket(INTERVAL 10 minute, timezone('UTC', arrived_at)) AS b FROM access_lines)
+SELECT value, strftime(b, '%y-%m-%d') AS day, strftime(b, '%H%M') AS hm, strftime(b, '%S') AS sec FROM t"""
+
+SEQUENCE_BODIES_SQL = "SELECT encode(value) AS body FROM access_lines"
+
+ARCHIVED_LINES_SQL = "SELECT file_name, value FROM access_lines"

@@ -200,3 +200,93 @@ def web_visits_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_visitors_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors_without_account(read_table(spark, data_dir, WEB_TABLE),
                                     read_table(spark, data_dir, ACCOUNTS_TABLE))
+
+
+# --- reference SQL (DuckDB dialect) over `web_lines` and `accounts` ---------------
+
+_FIELDS = "string_split(rtrim(value, ' '), ' ')"
+
+WEB_FIELDS_SQL = f"""
+WITH web AS (
+  SELECT line_id, file_name, value, {_FIELDS}[1] AS ip, {_FIELDS}[3] AS user_id FROM web_lines
+)
+"""
+
+IMAGE_REQUESTS_SQL = "SELECT line_id, value FROM web_lines WHERE contains(value, '.jpg')"
+
+COUNT_MATCHING_SQL = "SELECT CAST(count_if(contains(value, '.jpg')) AS BIGINT) AS lines FROM web_lines"
+
+CLIENT_IPS_SQL = WEB_FIELDS_SQL + "SELECT coalesce(ip, '') AS ip FROM web"
+
+HTML_VISITORS_SQL = WEB_FIELDS_SQL + """
+SELECT line_id, ip, user_id FROM web WHERE contains(value, '.html')"""
+
+REQUESTS_PER_USER_SQL = WEB_FIELDS_SQL + """
+SELECT user_id, count(*) AS requests FROM web GROUP BY user_id"""
+
+TOP_USERS_SQL = WEB_FIELDS_SQL + """
+SELECT user_id, count(*) AS requests FROM web GROUP BY user_id
+ORDER BY requests DESC, user_id ASC NULLS LAST LIMIT 10"""
+
+IPS_PER_USER_SQL = WEB_FIELDS_SQL + """
+SELECT user_id, list_sort(list(ip)) AS ips FROM web GROUP BY user_id"""
+
+DISTINCT_IPS_PER_USER_SQL = WEB_FIELDS_SQL + """
+SELECT user_id, list_sort(list_distinct(list(ip))) AS ips,
+       CAST(len(list_distinct(list(ip))) AS INTEGER) AS ip_count
+FROM web GROUP BY user_id"""
+
+USER_DAILY_REQUESTS_SQL = WEB_FIELDS_SQL + """
+, dated AS (
+  SELECT user_id, CAST(try_strptime(regexp_extract(value,
+           '(\\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\\d{4}:\\d{2}:\\d{2}:\\d{2})', 1),
+           '%d/%b/%Y:%H:%M:%S') AS DATE) AS day
+  FROM web)
+SELECT user_id, day, count(*) AS requests FROM dated WHERE day IS NOT NULL GROUP BY user_id, day"""
+
+LINES_PER_FILE_SQL = "SELECT file_name, count(*) AS lines FROM web_lines GROUP BY file_name"
+
+ACCOUNT_VISITS_SQL = WEB_FIELDS_SQL + """
+, visits AS (SELECT user_id, count(*) AS visits FROM web GROUP BY user_id)
+SELECT v.user_id, v.visits, a.first_name, a.last_name FROM visits v JOIN accounts a ON v.user_id = a.user_id"""
+
+ACCOUNTS_BY_POSTAL_CODE_SQL = """
+SELECT postal_code, struct_pack(user_id, created, closed, first_name, last_name, address, city, state,
+                                postal_code) AS account
+FROM accounts"""
+
+NAMES_BY_POSTAL_CODE_SQL = """
+SELECT postal_code, list_sort(list(concat(coalesce(last_name, ''), ',', coalesce(first_name, '')))) AS names
+FROM accounts GROUP BY postal_code"""
+
+FIRST_POSTAL_CODES_SQL = """
+SELECT postal_code, list_sort(list(concat(coalesce(last_name, ''), ',', coalesce(first_name, '')))) AS names
+FROM accounts WHERE postal_code IS NOT NULL GROUP BY postal_code ORDER BY postal_code LIMIT 5"""
+
+ACCOUNTS_POSITIONAL_SQL = """
+WITH lines AS (
+  SELECT string_split(concat_ws(',', coalesce(user_id, ''), coalesce(created, ''), coalesce(closed, ''),
+           coalesce(first_name, ''), coalesce(last_name, ''), coalesce(address, ''), coalesce(city, ''),
+           coalesce(state, ''), coalesce(postal_code, '')), ',') AS f
+  FROM accounts)
+SELECT nullif(f[1], '') AS user_id, nullif(f[4], '') AS first_name, nullif(f[5], '') AS last_name,
+       nullif(f[9], '') AS postal_code
+FROM lines"""
+
+VISITS_BY_POSTAL_CODE_SQL = WEB_FIELDS_SQL + """
+, requests AS (SELECT user_id, count(*) AS requests FROM web WHERE user_id IS NOT NULL GROUP BY user_id),
+  pairs AS (SELECT DISTINCT user_id, postal_code FROM accounts)
+SELECT p.postal_code, count(*) AS users, CAST(sum(r.requests) AS BIGINT) AS visits
+FROM requests r JOIN pairs p ON r.user_id = p.user_id GROUP BY p.postal_code"""
+
+VISITORS_WITHOUT_ACCOUNT_SQL = WEB_FIELDS_SQL + """
+SELECT user_id, count(*) AS requests FROM web
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM accounts WHERE user_id IS NOT NULL)
+GROUP BY user_id ORDER BY requests DESC, user_id"""
+
+KBDOC_LINES_SQL = "SELECT file_name, value FROM web_lines WHERE contains(value, 'KBDOC')"
+
+KBDOC_BATCH_COUNTS_SQL = """
+SELECT file_name, CAST(count_if(contains(value, 'KBDOC')) AS BIGINT) AS lines FROM web_lines GROUP BY file_name"""
+
+KBDOC_TEXT_SQL = "SELECT value FROM web_lines WHERE contains(value, 'KBDOC')"
