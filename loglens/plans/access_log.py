@@ -25,7 +25,7 @@ from loglens.functions import logfields as lf
 from loglens.functions.pydate import parse_log_date_text
 from loglens.operators.relational import apply_udf, top_k
 from loglens.session import use_log_clock
-from loglens.sources.files import read_table, scan_parquet, scan_text, sink_parquet
+from loglens.sources.files import read_lines, read_table, scan_parquet, scan_text, sink_parquet
 
 LINES_TABLE = "access_lines"
 
@@ -42,7 +42,7 @@ def parse_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed access log of a data folder's `access_lines` table."""
     use_log_clock(spark)
-    return parse_log(read_table(spark, data_dir, LINES_TABLE))
+    return parse_log(read_lines(spark, data_dir, LINES_TABLE))
 
 
 # --- parse and store -------------------------------------------------------
@@ -50,7 +50,7 @@ def log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with its line_id and parsed fields."""
     use_log_clock(spark)
-    return parse_log(read_table(spark, data_dir, LINES_TABLE), keep=("line_id",))
+    return parse_log(read_lines(spark, data_dir, LINES_TABLE), keep=("line_id",))
 
 
 def log_etl(spark: SparkSession, source: str, target: str,
@@ -165,11 +165,18 @@ def daily_unique_hosts(log: DataFrame) -> DataFrame:
             .orderBy("day"))
 
 
-def daily_unique_hosts_approx(log: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate per day: fixed-size registers instead of host sets."""
+def daily_unique_hosts_approx(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch per day: memory per day is bounded by 2^lg_config_k
+    registers whatever the number of hosts, and small days stay exact.
+
+    With lg_config_k=14 the relative standard error is below 1%, so a 5% error
+    bound holds by a wide margin. The sketches merge across tasks and could be
+    stored per day and unioned for weekly or monthly rollups.
+    """
+    sketch = F.hll_sketch_agg("host", lg_config_k)
     return (log.where(F.col("datetime").isNotNull())
             .groupBy(lf.day_text("datetime").alias("day"))
-            .agg(F.approx_count_distinct("host", rsd=relative_error).alias("hosts_estimate"))
+            .agg(F.hll_sketch_estimate(sketch).alias("hosts_estimate"))
             .orderBy("day"))
 
 
@@ -255,12 +262,12 @@ def log_404_by_day(spark: SparkSession, data_dir: str, status: int = 404) -> Dat
 
 def log_parse_time_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return parse_time_with_udf(read_table(spark, data_dir, LINES_TABLE))
+    return parse_time_with_udf(read_lines(spark, data_dir, LINES_TABLE))
 
 
 def log_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return parse_quality(read_table(spark, data_dir, LINES_TABLE))
+    return parse_quality(read_lines(spark, data_dir, LINES_TABLE))
 
 
 def access_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +276,7 @@ def access_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return late_arrivals(read_table(spark, data_dir, LINES_TABLE))
+    return late_arrivals(read_lines(spark, data_dir, LINES_TABLE))
 
 
 def log_daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import words
 from loglens.operators.relational import count_rows, top_k
-from loglens.sources.files import read_table
+from loglens.sources.files import read_lines, read_table
 
 PROSE_TABLE = "prose_lines"
 
@@ -50,11 +50,11 @@ def prose_line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prose_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_counts(read_table(spark, data_dir, PROSE_TABLE))
+    return word_counts(read_lines(spark, data_dir, PROSE_TABLE))
 
 
 def prose_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return top_words(read_table(spark, data_dir, PROSE_TABLE), k)
+    return top_words(read_lines(spark, data_dir, PROSE_TABLE), k)
 
 
 def prose_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

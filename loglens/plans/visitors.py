@@ -26,7 +26,14 @@ from loglens.operators.relational import (
     top_k,
 )
 from loglens.session import fresh_path, use_log_clock
-from loglens.sources.files import read_table, scan_positional, scan_text, scan_text_with_file, sink_text
+from loglens.sources.files import (
+    read_lines,
+    read_table,
+    scan_positional,
+    scan_text,
+    scan_text_with_file,
+    sink_text,
+)
 
 WEB_TABLE = "web_lines"
 ACCOUNTS_TABLE = "accounts"
@@ -136,33 +143,33 @@ def count_matching(spark: SparkSession, data_dir: str, text: str = ".jpg") -> Da
 
 def web_client_ips_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_path(spark, "client-ips")
-    export_client_ips(read_table(spark, data_dir, WEB_TABLE), target)
+    export_client_ips(read_lines(spark, data_dir, WEB_TABLE), target)
     return scan_text(spark, target).select(F.col("value").alias("ip"))
 
 
 def web_html_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return html_visitors(read_table(spark, data_dir, WEB_TABLE))
+    return html_visitors(read_lines(spark, data_dir, WEB_TABLE))
 
 
 def web_requests_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests_per_user(read_table(spark, data_dir, WEB_TABLE))
+    return requests_per_user(read_lines(spark, data_dir, WEB_TABLE))
 
 
 def web_top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return top_users(read_table(spark, data_dir, WEB_TABLE), k)
+    return top_users(read_lines(spark, data_dir, WEB_TABLE), k)
 
 
 def web_ips_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ips_per_user(read_table(spark, data_dir, WEB_TABLE))
+    return ips_per_user(read_lines(spark, data_dir, WEB_TABLE))
 
 
 def web_user_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_ips_per_user(read_table(spark, data_dir, WEB_TABLE))
+    return distinct_ips_per_user(read_lines(spark, data_dir, WEB_TABLE))
 
 
 def web_user_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return user_daily_requests(read_table(spark, data_dir, WEB_TABLE))
+    return user_daily_requests(read_lines(spark, data_dir, WEB_TABLE))
 
 
 def web_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +178,7 @@ def web_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits_with_names(read_table(spark, data_dir, WEB_TABLE),
+    return visits_with_names(read_lines(spark, data_dir, WEB_TABLE),
                              read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 
@@ -193,12 +200,12 @@ def accounts_scan_positional(spark: SparkSession, path: str) -> DataFrame:
 
 
 def web_visits_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits_by_postal_code(read_table(spark, data_dir, WEB_TABLE),
+    return visits_by_postal_code(read_lines(spark, data_dir, WEB_TABLE),
                                  read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 
 def web_visitors_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visitors_without_account(read_table(spark, data_dir, WEB_TABLE),
+    return visitors_without_account(read_lines(spark, data_dir, WEB_TABLE),
                                     read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 

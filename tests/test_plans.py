@@ -44,9 +44,11 @@ def test_only_the_udf_job_runs_python(spark, sf):
     assert "ArrowEvalPython" in plan(al.log_parse_time_udf(spark, sf))
 
 
-def test_scan_reads_only_the_needed_column(spark, sf):
+def test_scan_reads_only_the_needed_columns(spark, sf):
     text = plan(al.log_status_counts(spark, sf))
-    assert "ReadSchema: struct<value:string>" in text
+    read = [line for line in text.splitlines() if "ReadSchema" in line]
+    assert read and all("value:string" in line for line in read)
+    assert not any("arrived_at" in line or "file_name" in line for line in read)
 
 
 def test_equality_filter_reaches_the_parquet_scan(spark, sf):
