@@ -27,7 +27,11 @@ def over_population_sql(spark: SparkSession, zips: DataFrame, bound: int = 10000
     """The same filter through SQL over a temporary view of the relation."""
     view = fresh_name("zips")
     zips.createOrReplaceTempView(view)
-    return spark.sql(ZIPS_OVER_POPULATION_SQL.format(view=view, bound=int(bound)))
+    try:
+        return spark.sql(ZIPS_OVER_POPULATION_SQL.format(view=view, bound=int(bound)))
+    finally:
+        # The query is analysed at once, so the view is no longer needed.
+        spark.catalog.dropTempView(view)
 
 
 def cities_with_many(zips: DataFrame, bound: int = 100) -> DataFrame:
