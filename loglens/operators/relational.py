@@ -87,6 +87,21 @@ def apply_udf(df: DataFrame, column: str, fn: Callable, return_type: T.DataType
     return df.select(*keep, udf(F.col(column)).alias(name or column))
 
 
+def sql_over_frames(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names.
+
+    The query is analysed at once, so the views are dropped again before the
+    result is returned; the result keeps the plans it was built from.
+    """
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    try:
+        return spark.sql(query)
+    finally:
+        for name in frames:
+            spark.catalog.dropTempView(name)
+
+
 def count_rows(df: DataFrame, name: str = "lines") -> DataFrame:
     """Exactly one row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))

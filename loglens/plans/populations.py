@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.relational import top_k
+from loglens.operators.relational import sql_over_frames, top_k
 from loglens.session import fresh_name
 from loglens.sources.files import read_table, scan_json
 
@@ -26,12 +26,8 @@ def over_population(zips: DataFrame, bound: int = 10000) -> DataFrame:
 def over_population_sql(spark: SparkSession, zips: DataFrame, bound: int = 10000) -> DataFrame:
     """The same filter through SQL over a temporary view of the relation."""
     view = fresh_name("zips")
-    zips.createOrReplaceTempView(view)
-    try:
-        return spark.sql(ZIPS_OVER_POPULATION_SQL.format(view=view, bound=int(bound)))
-    finally:
-        # The query is analysed at once, so the view is no longer needed.
-        spark.catalog.dropTempView(view)
+    query = ZIPS_OVER_POPULATION_SQL.format(view=view, bound=int(bound))
+    return sql_over_frames(spark, query, **{view: zips})
 
 
 def cities_with_many(zips: DataFrame, bound: int = 100) -> DataFrame:

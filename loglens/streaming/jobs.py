@@ -92,6 +92,17 @@ def to_text(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = N
                checkpoint, trigger)
 
 
+def to_console(rows: DataFrame, checkpoint: str, trigger: str | None = "5 seconds",
+               rows_per_batch: int = 20) -> StreamingQuery:
+    """Print each micro-batch on the driver's console (for watching a stream).
+
+    The query keeps running at the trigger interval until stopped.
+    """
+    writer = (rows.writeStream.format("console").option("truncate", "false")
+              .option("numRows", int(rows_per_batch)))
+    return run(writer, checkpoint, trigger, wait=False)
+
+
 def to_parquet(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Append every row to a Parquet table folder."""
     return run(rows.writeStream.format("parquet").option("path", out), checkpoint, trigger)

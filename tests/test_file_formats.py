@@ -99,3 +99,30 @@ def test_json_lines_with_inferred_schema(spark, tmp_path):
     assert got == [("01036", "TENPEKA", [-91.6, 42.4], 6705, "CA"), ("01037", "X ", None, None, "wi")]
     assert pp.read_zip_json(spark, str(tmp_path / "z")).schema.simpleString() == (
         "struct<_id:string,city:string,loc:array<double>,pop:bigint,state:string>")
+
+
+def test_log_etl_stores_every_line_and_refuses_an_existing_target(spark, tmp_path):
+    from loglens.plans import access_log as al
+
+    # Made-up log lines for the test.
+    write_lines(tmp_path / "logs", "access_2025-06-01.log", [
+        'h1 - - [01/Jun/2025:00:00:01 -0400] "GET / HTTP/1.0" 200 1', "", "",
+        'h2 - - [02/Jun/2025:00:00:01 -0400] "GET /a HTTP/1.0" 404 -'])
+    write_lines(tmp_path / "logs", "access_2025-06-02.log", ["garbage line"])
+    flat = al.log_etl(spark, str(tmp_path / "logs"), str(tmp_path / "flat"))
+    by_day = al.log_etl(spark, str(tmp_path / "logs"), str(tmp_path / "by_day"), partition_by_day=True)
+    assert flat.count() == 5
+    assert sorted(map(repr, flat.collect())) == sorted(map(repr, by_day.collect()))
+    folders = sorted(n for n in os.listdir(tmp_path / "by_day") if n.startswith("day="))
+    assert folders == ["day=2025-06-01", "day=2025-06-02", "day=__HIVE_DEFAULT_PARTITION__"]
+    with pytest.raises(Exception):
+        al.log_etl(spark, str(tmp_path / "logs"), str(tmp_path / "flat"))
+
+
+def test_sql_over_frames_drops_its_views(spark):
+    from loglens.operators.relational import sql_over_frames
+
+    df = spark.createDataFrame([(1,), (2,)], "n int")
+    got = sql_over_frames(spark, "SELECT sum(n) AS s FROM numbers_view", numbers_view=df)
+    assert got.first()["s"] == 3
+    assert not spark.catalog.tableExists("numbers_view")
