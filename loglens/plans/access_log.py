@@ -66,7 +66,10 @@ def log_etl(spark: SparkSession, source: str, target: str,
     use_log_clock(spark)
     parsed = parse_log(scan_text(spark, source))
     if partition_by_day:
-        parsed = parsed.withColumn("day", F.to_date("datetime"))
+        # Rebalance on the day so each day folder gets a few well-sized files
+        # instead of one file per input task; adaptive execution splits a hot
+        # day over several tasks and merges small ones.
+        parsed = parsed.withColumn("day", F.to_date("datetime")).hint("rebalance", "day")
         sink_parquet(parsed, target, partition_by=("day",))
         return scan_parquet(spark, target).drop("day")
     sink_parquet(parsed, target)
@@ -200,6 +203,21 @@ def status_by_day(log: DataFrame) -> DataFrame:
             .orderBy(F.asc("day"), F.asc_nulls_last("status")))
 
 
+def error_share_by_day(log: DataFrame) -> DataFrame:
+    """Requests, client errors (4xx), server errors (5xx) and their share per log day."""
+    status = F.col("status")
+    errors = F.count_if(status >= 400).cast("bigint")
+    return (log.where(F.col("datetime").isNotNull())
+            .groupBy(lf.day_text("datetime").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if((status >= 400) & (status < 500)).cast("bigint").alias("client_errors"),
+                 F.count_if(status >= 500).cast("bigint").alias("server_errors"),
+                 errors.alias("errors"))
+            .select("day", "requests", "client_errors", "server_errors",
+                    F.round(F.col("errors") / F.col("requests"), 6).alias("error_share"))
+            .orderBy("day"))
+
+
 def endpoint_hits_approx_top(log: DataFrame, k: int = 10, tracked: int = 10000) -> DataFrame:
     """Heavy-hitter sketch of endpoint hits: memory bounded by `tracked` items.
 
@@ -300,6 +318,10 @@ def log_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_by_day(log_table(spark, data_dir))
 
 
+def log_error_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_share_by_day(log_table(spark, data_dir))
+
+
 def log_endpoint_hits_approx_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return endpoint_hits_approx_top(log_table(spark, data_dir), k)
 
@@ -416,5 +438,12 @@ SELECT time_bucket(INTERVAL 10 minute, datetime) AS window_start, count(*) AS re
        CAST(sum(content_size) AS BIGINT) AS total_bytes
 FROM log WHERE datetime IS NOT NULL GROUP BY 1"""
 
+ERROR_SHARE_BY_DAY_SQL = PARSED_LOG_SQL + """
+SELECT strftime(datetime, '%Y/%m/%d') AS day, count(*) AS requests,
+       CAST(count_if(status >= 400 AND status < 500) AS BIGINT) AS client_errors,
+       CAST(count_if(status >= 500) AS BIGINT) AS server_errors,
+       round(CAST(count_if(status >= 400) AS DOUBLE) / count(*), 6) AS error_share
+FROM log WHERE datetime IS NOT NULL GROUP BY 1 ORDER BY day"""
+
 STATUS_TOTALS_SQL = PARSED_LOG_SQL + """
 SELECT status, count(*) AS requests FROM log GROUP BY status"""
