@@ -26,10 +26,12 @@ def _paths(spark: SparkSession, out: str | None, checkpoint: str | None, label:
 
 
 def stream_kbdoc_filter(spark: SparkSession, spool: str, text: str = "KBDOC",
-                        out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Kept lines with their file name, one file per micro-batch."""
+                        out: str | None = None, checkpoint: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Kept lines with their file name. The result does not depend on batch
+    boundaries, so by default each micro-batch takes every file available."""
     out, checkpoint = _paths(spark, out, checkpoint, "kbdoc-lines")
-    lines = spool_lines(spark, spool, files_per_batch=1)
+    lines = spool_lines(spark, spool, files_per_batch=files_per_batch)
     jobs.to_parquet(jobs.keep_matching(lines, text), out, checkpoint)
     return spark.read.schema("file_name string, value string").parquet(out)
 
@@ -43,10 +45,11 @@ def stream_kbdoc_batch_counts(spark: SparkSession, spool: str, text: str = "KBDO
 
 
 def stream_kbdoc_text_sink(spark: SparkSession, spool: str, text: str = "KBDOC",
-                           out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                           out: str | None = None, checkpoint: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Kept lines saved as plain text files, read back."""
     out, checkpoint = _paths(spark, out, checkpoint, "kbdoc-text")
-    lines = spool_lines(spark, spool, files_per_batch=1)
+    lines = spool_lines(spark, spool, files_per_batch=files_per_batch)
     jobs.to_text(jobs.keep_matching(lines, text), out, checkpoint)
     return spark.read.option("lineSep", "\n").text(out)
 

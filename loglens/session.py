@@ -22,9 +22,9 @@ def use_log_clock(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder: the session's checkpoint dir.
 
-    On a cluster this names storage that every executor can reach. Only when
-    the session has none (a local test session) is a fresh local folder
-    created and registered as the checkpoint dir.
+    On a cluster this names storage that every executor can reach, and a
+    session without one is refused. Only a local session without one gets a
+    fresh local folder, registered as its checkpoint dir.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
@@ -32,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder on storage every executor can reach")
     local = tempfile.mkdtemp(prefix="run-")
     spark.conf.set(CHECKPOINT_DIR_KEY, local)
     spark.sparkContext.setCheckpointDir(local)

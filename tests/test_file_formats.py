@@ -126,3 +126,11 @@ def test_sql_over_frames_drops_its_views(spark):
     got = sql_over_frames(spark, "SELECT sum(n) AS s FROM numbers_view", numbers_view=df)
     assert got.first()["s"] == 3
     assert not spark.catalog.tableExists("numbers_view")
+
+
+def test_fresh_paths_live_under_the_checkpoint_dir(spark):
+    from loglens.session import fresh_path, shared_dir
+
+    first, second = fresh_path(spark, "out"), fresh_path(spark, "out")
+    assert first != second
+    assert first.startswith(shared_dir(spark) + "/out-")
