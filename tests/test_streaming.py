@@ -127,3 +127,28 @@ def test_spool_lines_tag_file_names(spark, tmp_path):
                                                       ("story_1.txt", "b")]
     assert spool_lines(spark, folder).isStreaming
     assert jobs.interval_seconds("10 minutes") == 600
+
+
+def test_interval_trigger_keeps_running_until_stopped(spark, tmp_path):
+    folder = spool(str(tmp_path / "spool"), [("access_a.log", LOG_A)])
+    out, ck = str(tmp_path / "archive"), str(tmp_path / "ck")
+    query = streams.spool_to_archive(spark, folder, out, ck, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        spool(folder, [("access_b.log", LOG_B)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in streams.read_archive(spark, out).collect())
+    assert got == sorted([("access_a.log", v) for v in LOG_A] + [("access_b.log", v) for v in LOG_B])
+
+
+def test_console_sink_prints_batches(spark, tmp_path):
+    folder = spool(str(tmp_path / "spool"), [("story_0.txt", ["hello"])])
+    query = jobs.to_console(spool_lines(spark, folder), str(tmp_path / "ck"), trigger="1 second")
+    try:
+        query.processAllAvailable()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == 1
+    finally:
+        query.stop()
