@@ -120,7 +120,7 @@ def stream_sequence_archive(spark: SparkSession, spool: str, out: str | None = N
 
 
 def spool_to_archive(spark: SparkSession, spool: str, out: str, checkpoint: str,
-                     trigger: str | None = None, files_per_batch: int | None = 1) -> StreamingQuery:
+                     trigger: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Archive (file_name, value) of every spooled line to Parquet.
 
     With the default trigger the call drains the folder and stops; with an
