@@ -63,6 +63,18 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
     return query
 
 
+def drain_and_stop(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all input available now, then stop it.
+
+    Stopping between micro-batches leaves the checkpoint at the last committed
+    batch, so the next start resumes there.
+    """
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 # --- stateless transforms ----------------------------------------------------
 
 def keep_matching(lines: DataFrame, text: str = "KBDOC") -> DataFrame:

@@ -133,13 +133,11 @@ def test_interval_trigger_keeps_running_until_stopped(spark, tmp_path):
     folder = spool(str(tmp_path / "spool"), [("access_a.log", LOG_A)])
     out, ck = str(tmp_path / "archive"), str(tmp_path / "ck")
     query = streams.spool_to_archive(spark, folder, out, ck, trigger="1 second")
-    try:
-        query.processAllAvailable()
-        assert query.isActive
-        spool(folder, [("access_b.log", LOG_B)])
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    query.processAllAvailable()
+    assert query.isActive
+    spool(folder, [("access_b.log", LOG_B)])
+    jobs.drain_and_stop(query)
+    assert not query.isActive
     got = sorted(tuple(r) for r in streams.read_archive(spark, out).collect())
     assert got == sorted([("access_a.log", v) for v in LOG_A] + [("access_b.log", v) for v in LOG_B])
 
