@@ -120,8 +120,10 @@ def visits_by_postal_code(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def visitors_without_account(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Web users matching no account. Account ids are de-duplicated map-side
+    first, so repeated account rows never pile up on one join task."""
     requests = requests_per_user(lines).where(F.col("user_id").isNotNull())
-    return (requests.join(accounts.select("user_id"), "user_id", "left_anti")
+    return (requests.join(accounts.select("user_id").distinct(), "user_id", "left_anti")
             .orderBy(F.desc("requests"), F.asc("user_id")))
 
 
