@@ -134,3 +134,15 @@ def test_fresh_paths_live_under_the_checkpoint_dir(spark):
     first, second = fresh_path(spark, "out"), fresh_path(spark, "out")
     assert first != second
     assert first.startswith(shared_dir(spark) + "/out-")
+
+
+def test_command_line_runner_stores_a_job_result(spark, sf, tmp_path):
+    from loglens.__main__ import main, resolve
+    from loglens.plans import access_log as al
+
+    assert resolve("plans.access_log.log_top_hosts") is al.log_top_hosts
+    out = str(tmp_path / "top_hosts")
+    main(["plans.access_log.log_top_hosts", sf, out, "--param", "k=3"])
+    stored = [tuple(r) for r in spark.read.parquet(out).collect()]
+    assert sorted(stored) == sorted(tuple(r) for r in al.log_top_hosts(spark, sf, k=3).collect())
+    assert len(stored) == 3
