@@ -41,6 +41,15 @@ def words(value: str | Column) -> Column:
     return split_like_jvm(value, NON_WORD)
 
 
+def unicode_words(value: str | Column) -> Column:
+    """Tokens split at runs of characters that are not word characters in any script.
+
+    'año' stays one word and no '' tokens are produced; an alternative to the
+    ASCII splitting of `words` for text in accented or non-Latin languages.
+    """
+    return F.filter(F.split(_col(value), r"(?U)\W+", -1), lambda w: w != "")
+
+
 def trim_like_jvm(value: str | Column) -> Column:
     """Strip characters up to U+0020 (spaces, tabs, CR, LF) from both ends."""
     return F.regexp_replace(_col(value), _JVM_TRIM, "")

@@ -12,16 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.text import words
+from loglens.functions.text import unicode_words, words
 from loglens.operators.relational import count_rows, top_k
 from loglens.sources.files import read_lines, read_table
 
 PROSE_TABLE = "prose_lines"
 
 
-def word_counts(lines: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Occurrences of every token, optionally per key (such as a file name)."""
-    tokens = lines.select(*keys, F.explode(words("value")).alias("word"))
+def word_counts(lines: DataFrame, keys: tuple[str, ...] = (), unicode: bool = False) -> DataFrame:
+    """Occurrences of every token, optionally per key (such as a file name).
+
+    With `unicode`, words are runs of letters and digits in any script and no
+    empty tokens are counted.
+    """
+    split = unicode_words if unicode else words
+    tokens = lines.select(*keys, F.explode(split("value")).alias("word"))
     return tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

@@ -74,3 +74,16 @@ def test_digits_to_long(spark, value, expected):
 ])
 def test_full_match(spark, value, expected):
     assert one(spark, lambda c: full_match(c, "surf.*"), value) == expected
+
+
+@pytest.mark.parametrize("value, expected", [
+    ("año café", ["año", "café"]),
+    ("¿Qué?  tal", ["Qué", "tal"]),
+    ("", []),
+    ("...", []),
+    ("straße\U0001F600œuvre", ["straße", "œuvre"]),
+])
+def test_unicode_words(spark, value, expected):
+    from loglens.functions.text import unicode_words
+
+    assert one(spark, unicode_words, value) == expected
