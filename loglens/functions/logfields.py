@@ -33,6 +33,12 @@ REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
 REQUEST_TAIL_PATTERN = REQUEST_PATTERN + r"\s*(\S*)\s*(\S*)"
 
 
+# The whole line around the first request match, rewritten to its five groups
+# separated by '\n'. A newline is whitespace, so it cannot occur inside a group.
+_REQUEST_LINE = r"(?s)^.*?" + REQUEST_TAIL_PATTERN + r".*$"
+_REQUEST_GROUPS = "$1\n$2\n$3\n$4\n$5"
+
+
 def _col(value: str | Column) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
@@ -79,6 +85,27 @@ def content_size(value: str | Column = "value") -> Column:
     return F.when(token.rlike(r"\A[0-9]+\z"), token.try_cast("bigint"))
 
 
+def request_parts(value: str | Column = "value") -> Column:
+    """[method, endpoint, protocol, status token, size token] of the first
+    request match, from one regex rewrite; NULL when the line has no request."""
+    text = _col(value)
+    return F.when(text.rlike(REQUEST_PATTERN),
+                  F.split(F.regexp_replace(text, _REQUEST_LINE, _REQUEST_GROUPS), "\n", -1))
+
+
+def fields_from_parts(parts: str | Column) -> list[Column]:
+    """method, endpoint, protocol, status and content_size from `request_parts`."""
+    p = _col(parts)
+    status_token, size_token = F.get(p, 3), F.get(p, 4)
+    return [
+        F.coalesce(F.get(p, 0), F.lit("")).alias("method"),
+        F.coalesce(F.get(p, 1), F.lit("")).alias("endpoint"),
+        F.coalesce(F.get(p, 2), F.lit("")).alias("protocol"),
+        F.when(status_token.rlike(r"\A[0-9]{3}\z"), status_token.cast("int")).alias("status"),
+        F.when(size_token.rlike(r"\A[0-9]+\z"), size_token.try_cast("bigint")).alias("content_size"),
+    ]
+
+
 def day_text(ts: str | Column) -> Column:
     """A timestamp's wall-clock date as yyyy/MM/dd."""
     return F.date_format(_col(ts), "yyyy/MM/dd")

@@ -35,8 +35,19 @@ LOG_SCHEMA = ("host string, method string, endpoint string, protocol string, "
 
 
 def parse_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each line to the seven log fields; one output row per input row."""
-    return lines.select(*keep, *lf.log_fields("value"))
+    """Each line to the seven log fields; one output row per input row.
+
+    The request pattern is matched once per line: its five groups come out of
+    one rewrite into an array, and the fields are read from that array.
+    """
+    staged = lines.select(*keep, "value", lf.request_parts("value").alias("_request"))
+    return staged.select(
+        *keep,
+        lf.host("value").alias("host"),
+        *lf.fields_from_parts("_request")[:3],
+        *lf.fields_from_parts("_request")[3:],
+        lf.log_datetime("value").alias("datetime"),
+    )
 
 
 def log_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,14 @@ CASES = [
     # doubled spaces between endpoint and protocol, trailing blanks
     ('H8 - - [01/Jun/2025:00:00:00 -0400] "PUT /p  HTTP/2.0" 201 5  ',
      ("H8", "PUT", "/p", "HTTP/2.0", 201, 5, dt.datetime(2025, 6, 1))),
+    # newlines inside the line never leak into the request fields
+    ('h10 - - [01/Jun/2025:00:00:00 -0400] "GET /x HTTP/1.0" 200 7\nextra',
+     ("h10", "GET", "/x", "HTTP/1.0", 200, 7, dt.datetime(2025, 6, 1))),
+    ('h11 - - [01/Jun/2025:00:00:00 -0400] "GET\n/y HTTP/1.0"\n404\n-',
+     ("h11", "GET", "/y", "HTTP/1.0", 404, None, dt.datetime(2025, 6, 1))),
+    # two quoted parts: no request can start at the first quote, so the second one is used
+    ('h12 - - [01/Jun/2025:00:00:00 -0400] "x" "POST /z HTTP/1.1" 500 9',
+     ("h12", "POST", "/z", "HTTP/1.1", 500, 9, dt.datetime(2025, 6, 1))),
     # an endpoint with raw UTF-8 and emoji, control byte in the host
     ('h\x019 - - [01/Jun/2025:00:00:00 -0400] "GET /café/\U0001F600 HTTP/1.0" 200 0',
      ("h\x019", "GET", "/café/\U0001F600", "HTTP/1.0", 200, 0, dt.datetime(2025, 6, 1))),
