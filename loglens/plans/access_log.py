@@ -90,41 +90,49 @@ def log_etl(spark: SparkSession, source: str, target: str,
 # --- reports over a parsed log -----------------------------------------------
 
 def protocol_counts(log: DataFrame) -> DataFrame:
+    """Requests per protocol as written, the empty protocol included; unordered."""
     return log.groupBy("protocol").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def status_counts(log: DataFrame) -> DataFrame:
+    """Requests per status (NULL for lines without one), most common first."""
     return (log.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
             .orderBy(F.desc("requests"), F.asc_nulls_last("status")))
 
 
 def method_counts(log: DataFrame) -> DataFrame:
+    """Requests per method as written (case kept, '' included), most common first."""
     return (log.groupBy("method").agg(F.count(F.lit(1)).alias("requests"))
             .orderBy(F.desc("requests"), F.asc("method")))
 
 
 def top_endpoints_by_bytes(log: DataFrame, k: int = 5) -> DataFrame:
+    """The k endpoints with the largest total bytes (not the largest single response)."""
     totals = log.groupBy("endpoint").agg(F.sum("content_size").alias("total_bytes"))
     return top_k(totals, [F.desc_nulls_last("total_bytes"), F.asc("endpoint")], k)
 
 
 def top_endpoints_by_hits(log: DataFrame, k: int = 5) -> DataFrame:
+    """The k most requested endpoints."""
     hits = log.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
     return top_k(hits, [F.desc("requests"), F.asc("endpoint")], k)
 
 
 def bytes_by_day(log: DataFrame) -> DataFrame:
+    """Total bytes per log day (yyyy/MM/dd), busiest first; undated lines form a NULL day."""
     return (log.groupBy(lf.day_text("datetime").alias("day"))
             .agg(F.sum("content_size").alias("total_bytes"))
             .orderBy(F.desc_nulls_last("total_bytes"), F.asc_nulls_last("day")))
 
 
 def top_hosts(log: DataFrame, k: int = 5) -> DataFrame:
+    """The k hosts with the most requests; case and '' are kept as written."""
     hits = log.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
     return top_k(hits, [F.desc("requests"), F.asc("host")], k)
 
 
 def top_hours(log: DataFrame, k: int = 5) -> DataFrame:
+    """The k hours of the day (0-23, pooled over all days) with the most bytes."""
     totals = (log.groupBy(F.hour("datetime").alias("hour"))
               .agg(F.sum("content_size").alias("total_bytes")))
     return top_k(totals, [F.desc_nulls_last("total_bytes"), F.asc_nulls_last("hour")], k)
@@ -173,6 +181,7 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
 
 
 def daily_unique_hosts(log: DataFrame) -> DataFrame:
+    """Exact number of distinct hosts per log day, oldest first."""
     return (log.where(F.col("datetime").isNotNull())
             .groupBy(lf.day_text("datetime").alias("day"))
             .agg(F.count_distinct("host").alias("hosts"))
@@ -195,12 +204,14 @@ def daily_unique_hosts_approx(log: DataFrame, lg_config_k: int = 14) -> DataFram
 
 
 def top_status_endpoints(log: DataFrame, k: int = 10, status: int = 404) -> DataFrame:
+    """The k endpoints that most often answered with one status (404 by default)."""
     hits = (log.where(F.col("status") == F.lit(status))
             .groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests")))
     return top_k(hits, [F.desc("requests"), F.asc("endpoint")], k)
 
 
 def hourly_traffic_by_day(log: DataFrame) -> DataFrame:
+    """Requests and bytes for every (day, hour) that has lines."""
     return (log.where(F.col("datetime").isNotNull())
             .groupBy(lf.day_text("datetime").alias("day"), F.hour("datetime").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_bytes"))
@@ -208,6 +219,7 @@ def hourly_traffic_by_day(log: DataFrame) -> DataFrame:
 
 
 def status_by_day(log: DataFrame) -> DataFrame:
+    """Requests per (day, status), NULL status last within a day."""
     return (log.where(F.col("datetime").isNotNull())
             .groupBy(lf.day_text("datetime").alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("requests"))

@@ -30,6 +30,7 @@ EXPORT_SCHEMA = ("campaign string, day string, time_of_day string, keyword strin
 
 
 def read_campaigns(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated ad events with the declared schema; invalid integers become NULL."""
     return scan_delimited_typed(spark, path, CAMPAIGN_SCHEMA, "\t")
 
 
@@ -40,10 +41,12 @@ def export_campaigns(spark: SparkSession, events: DataFrame, target: str) -> Dat
 
 
 def events_in_country(events: DataFrame, country: str = "USA") -> DataFrame:
+    """Events whose country equals the value exactly."""
     return events.where(F.col("country") == F.lit(country))
 
 
 def events_with_keyword(events: DataFrame, pattern: str = "surf.*") -> DataFrame:
+    """Events whose whole keyword matches the regular expression."""
     return events.where(full_match("keyword", pattern))
 
 

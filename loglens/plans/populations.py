@@ -20,6 +20,7 @@ ZIPS_OVER_POPULATION_SQL = "SELECT * FROM {view} WHERE pop > {bound}"
 
 
 def over_population(zips: DataFrame, bound: int = 10000) -> DataFrame:
+    """Zip rows whose population is strictly above the bound."""
     return zips.where(F.col("pop") > F.lit(bound))
 
 
@@ -31,15 +32,18 @@ def over_population_sql(spark: SparkSession, zips: DataFrame, bound: int = 10000
 
 
 def cities_with_many(zips: DataFrame, bound: int = 100) -> DataFrame:
+    """City names (exactly as written, any state) with more than `bound` zip rows."""
     return (zips.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > F.lit(bound)).select("city"))
 
 
 def population_of_state(zips: DataFrame, state: str = "WI") -> DataFrame:
+    """One row: the summed population of one state (NULL if none)."""
     return zips.where(F.col("state") == F.lit(state)).agg(F.sum("pop").alias("POBLACION"))
 
 
 def most_populous_states(zips: DataFrame, k: int = 5) -> DataFrame:
+    """Names of the k states with the largest total population."""
     totals = zips.groupBy("state").agg(F.sum("pop").alias("total"))
     return top_k(totals, [F.desc_nulls_last("total"), F.asc_nulls_last("state")], k).select("state")
 

@@ -31,6 +31,7 @@ def word_counts(lines: DataFrame, keys: tuple[str, ...] = (), unicode: bool = Fa
 
 
 def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent words, the empty token left out, ties by word."""
     counts = word_counts(lines).where(F.col("word") != "")
     return top_k(counts, [F.desc("occurrences"), F.asc("word")], k)
 
@@ -41,6 +42,7 @@ def line_lengths(lines: DataFrame) -> DataFrame:
 
 
 def line_value_counts(lines: DataFrame) -> DataFrame:
+    """How often each distinct line occurs, compared exactly."""
     return lines.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

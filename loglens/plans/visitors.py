@@ -53,34 +53,41 @@ def user_id(value: str = "value"):
 # --- transforms ------------------------------------------------------------
 
 def lines_containing(lines: DataFrame, text: str) -> DataFrame:
+    """Lines holding `text` as a literal, case-sensitive substring anywhere."""
     return lines.where(contains_text("value", text))
 
 
 def html_visitors(lines: DataFrame) -> DataFrame:
+    """Line id, client IP and user id of every line that mentions an .html page."""
     return lines_containing(lines, ".html").select(
         "line_id", client_ip().alias("ip"), user_id().alias("user_id"))
 
 
 def requests_per_user(lines: DataFrame) -> DataFrame:
+    """Lines per user id (field 2 as written; NULL for lines with fewer fields)."""
     return lines.groupBy(user_id().alias("user_id")).agg(F.count(F.lit(1)).alias("requests"))
 
 
 def top_users(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k user ids with the most requests, ties by user id."""
     return top_k(requests_per_user(lines), [F.desc("requests"), F.asc_nulls_last("user_id")], k)
 
 
 def ips_per_user(lines: DataFrame) -> DataFrame:
+    """Per user, the IP of every request (duplicates kept), ascending."""
     pairs = lines.select(user_id().alias("user_id"), client_ip().alias("ip"))
     return sorted_list_per_key(pairs, ["user_id"], "ip", "ips")
 
 
 def distinct_ips_per_user(lines: DataFrame) -> DataFrame:
+    """Per user, the distinct IPs (ascending) and how many there are."""
     pairs = lines.select(user_id().alias("user_id"), client_ip().alias("ip"))
     return (distinct_list_per_key(pairs, ["user_id"], "ip", "ips")
             .withColumn("ip_count", F.size("ips")))
 
 
 def user_daily_requests(lines: DataFrame) -> DataFrame:
+    """Requests per user and log day; lines without a valid date are left out."""
     dated = lines.select(user_id().alias("user_id"),
                          F.to_date(lf.log_datetime("value")).alias("day"))
     return (dated.where(F.col("day").isNotNull())
@@ -88,6 +95,7 @@ def user_daily_requests(lines: DataFrame) -> DataFrame:
 
 
 def lines_per_file(tagged: DataFrame) -> DataFrame:
+    """Lines each source file contributed."""
     return tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -98,20 +106,24 @@ def visits_with_names(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def accounts_keyed_by_postal_code(accounts: DataFrame) -> DataFrame:
+    """Every account row keyed by its postal code, the row kept whole as a struct."""
     return key_by(accounts, "postal_code", "account")
 
 
 def names_per_postal_code(accounts: DataFrame) -> DataFrame:
+    """Per postal code, 'last,first' of every account row (duplicates kept), ascending."""
     name = F.concat(F.coalesce("last_name", F.lit("")), F.lit(","), F.coalesce("first_name", F.lit("")))
     return sorted_list_per_key(accounts, ["postal_code"], name, "names")
 
 
 def lowest_postal_codes(accounts: DataFrame, k: int = 5) -> DataFrame:
+    """Names per postal code for the k lowest codes in string order."""
     named = names_per_postal_code(accounts.where(F.col("postal_code").isNotNull()))
     return top_k(named, [F.asc("postal_code")], k)
 
 
 def visits_by_postal_code(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Account holders and their requests per postal code of their accounts."""
     requests = requests_per_user(lines).where(F.col("user_id").isNotNull())
     pairs = accounts.select("user_id", "postal_code").distinct()
     joined = requests.join(pairs, "user_id", "inner")
