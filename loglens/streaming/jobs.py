@@ -26,7 +26,13 @@ from loglens.functions.text import contains_text
 from loglens.plans.access_log import parse_log
 from loglens.plans.prose import word_counts
 from loglens.session import use_log_clock
-from loglens.streaming.batches import latest_per_key, parquet_writer, read_batches, write_batch_once
+from loglens.streaming.batches import (
+    kept_attempt_paths,
+    latest_per_key,
+    parquet_writer,
+    read_batches,
+    write_batch_once,
+)
 
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
@@ -149,15 +155,10 @@ def to_sequence_files(lines: DataFrame, out: str, checkpoint: str,
 
 def read_sequence_files(spark: SparkSession, out: str) -> DataFrame:
     """The bodies of every committed batch of a SequenceFile archive."""
-    from loglens.streaming.batches import committed_attempts
-
-    chosen: dict[str, str] = {}
-    for folder in committed_attempts(spark, out):
-        batch = folder.rsplit("batch_id=", 1)[1].split("/", 1)[0]
-        chosen[batch] = min(folder, chosen.get(batch, folder))
-    if not chosen:
+    paths = kept_attempt_paths(spark, out)
+    if not paths:
         return spark.createDataFrame([], "body binary")
-    records = spark.sparkContext.sequenceFile(",".join(sorted(chosen.values())))
+    records = spark.sparkContext.sequenceFile(",".join(paths))
     return spark.createDataFrame(records.map(lambda kv: (bytes(kv[1]),)), "body binary")
 
 

@@ -150,3 +150,15 @@ def test_console_sink_prints_batches(spark, tmp_path):
         assert sum(p["numInputRows"] for p in query.recentProgress) == 1
     finally:
         query.stop()
+
+
+def test_attempt_without_a_marker_is_never_read(spark, tmp_path):
+    from loglens.streaming.batches import parquet_writer, read_batches, write_batch_once
+
+    out = str(tmp_path / "per-batch")
+    # an attempt that died after writing its data but before its marker
+    spark.createDataFrame([("lost", 9)], "k string, n bigint").write.parquet(
+        f"{out}/data/batch_id=0/attempt=0000")
+    assert read_batches(spark, out, "k string, n bigint").count() == 0
+    write_batch_once(out, parquet_writer(lambda b: b))(spark.createDataFrame([("kept", 1)], "k string, n bigint"), 0)
+    assert [tuple(r) for r in read_batches(spark, out, "k string, n bigint").collect()] == [("kept", 1, 0)]
