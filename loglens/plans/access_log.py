@@ -349,7 +349,7 @@ def log_endpoint_hits_approx_top(spark: SparkSession, data_dir: str, k: int = 10
     return endpoint_hits_approx_top(log_table(spark, data_dir), k)
 
 
-# --- reference SQL (DuckDB dialect) over the raw `access_lines` table ------------
+# --- the same results stated in SQL (DuckDB dialect), over the raw `access_lines` table ------------
 # Each statement states a report's result independently of the Spark plan; the
 # tests run it in DuckDB and compare the rows.
 

@@ -88,7 +88,7 @@ def campaign_clicks_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks_by_keyword(read_table(spark, data_dir, CAMPAIGNS_TABLE))
 
 
-# --- reference SQL (DuckDB dialect) over the `campaigns` table ---------------------
+# --- the same results stated in SQL (DuckDB dialect), over the `campaigns` table ---------------------
 
 _INT = "CASE WHEN regexp_full_match({c}, ' *-?[0-9]+ *') THEN TRY_CAST(trim({c}) AS INTEGER) END"
 

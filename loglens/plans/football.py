@@ -121,7 +121,7 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_per_season(read_table(spark, data_dir, MATCHES_TABLE))
 
 
-# --- reference SQL (DuckDB dialect) over the `matches` table -------------------------
+# --- the same results stated in SQL (DuckDB dialect), over the `matches` table -------------------------
 
 _SIDES = """
 WITH sides AS (

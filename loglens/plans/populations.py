@@ -88,7 +88,7 @@ def zips_scan_json(spark: SparkSession, path: str) -> DataFrame:
     return read_zip_json(spark, path)
 
 
-# --- reference SQL (DuckDB dialect) over the `zips` table ---------------------------
+# --- the same results stated in SQL (DuckDB dialect), over the `zips` table ---------------------------
 
 ZIPS_JSON_SQL = "SELECT zip_id AS _id, city, loc, pop, state FROM zips"
 

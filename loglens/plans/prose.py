@@ -68,7 +68,7 @@ def prose_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_value_counts(read_table(spark, data_dir, PROSE_TABLE))
 
 
-# --- reference SQL (DuckDB dialect) over the `prose_lines` table ---------------------
+# --- the same results stated in SQL (DuckDB dialect), over the `prose_lines` table ---------------------
 
 _TOKENS = """CASE WHEN value = '' THEN ['']
      WHEN regexp_replace(value, '[^A-Za-z0-9_]+$', '') = '' THEN []::VARCHAR[]

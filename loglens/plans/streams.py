@@ -135,7 +135,7 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema("file_name string, value string").parquet(out)
 
 
-# --- reference SQL (DuckDB dialect) over the tables the spool files come from ---------
+# --- the same results stated in SQL (DuckDB dialect), over the tables the spool files come from ---------
 
 BUCKETED_ARCHIVE_SQL = """
 WITH t AS (SELECT value, time_bucket(INTERVAL 10 minute, timezone('UTC', arrived_at)) AS b FROM access_lines)

@@ -223,7 +223,7 @@ def web_visitors_without_account(spark: SparkSession, data_dir: str) -> DataFram
                                     read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 
-# --- reference SQL (DuckDB dialect) over `web_lines` and `accounts` ---------------
+# --- the same results stated in SQL (DuckDB dialect), over `web_lines` and `accounts` ---------------
 
 _FIELDS = "string_split(rtrim(value, ' '), ' ')"
 
