@@ -117,9 +117,16 @@ def names_per_postal_code(accounts: DataFrame) -> DataFrame:
 
 
 def lowest_postal_codes(accounts: DataFrame, k: int = 5) -> DataFrame:
-    """Names per postal code for the k lowest codes in string order."""
-    named = names_per_postal_code(accounts.where(F.col("postal_code").isNotNull()))
-    return top_k(named, [F.asc("postal_code")], k)
+    """Names per postal code for the k lowest codes in string order.
+
+    The k codes are chosen first (a top-k over distinct codes), so name lists
+    are built for those k codes only; the k-row code list is broadcast, its
+    size being bounded by k.
+    """
+    codes = accounts.where(F.col("postal_code").isNotNull()).select("postal_code").distinct()
+    lowest = top_k(codes, [F.asc("postal_code")], k)
+    chosen = accounts.join(F.broadcast(lowest), "postal_code", "left_semi")
+    return names_per_postal_code(chosen).orderBy("postal_code")
 
 
 def visits_by_postal_code(lines: DataFrame, accounts: DataFrame) -> DataFrame:
