@@ -109,19 +109,3 @@ def fields_from_parts(parts: str | Column) -> list[Column]:
 def day_text(ts: str | Column) -> Column:
     """A timestamp's wall-clock date as yyyy/MM/dd."""
     return F.date_format(_col(ts), "yyyy/MM/dd")
-
-
-LOG_COLUMNS = ("host", "method", "endpoint", "protocol", "status", "content_size", "datetime")
-
-
-def log_fields(value: str | Column = "value") -> list[Column]:
-    """The seven parsed columns, in table order."""
-    return [
-        host(value).alias("host"),
-        method(value).alias("method"),
-        endpoint(value).alias("endpoint"),
-        protocol(value).alias("protocol"),
-        status(value).alias("status"),
-        content_size(value).alias("content_size"),
-        log_datetime(value).alias("datetime"),
-    ]

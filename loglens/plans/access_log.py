@@ -44,8 +44,7 @@ def parse_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return staged.select(
         *keep,
         lf.host("value").alias("host"),
-        *lf.fields_from_parts("_request")[:3],
-        *lf.fields_from_parts("_request")[3:],
+        *lf.fields_from_parts("_request"),
         lf.log_datetime("value").alias("datetime"),
     )
 
