@@ -225,6 +225,19 @@ def status_by_day(log: DataFrame) -> DataFrame:
             .orderBy(F.asc("day"), F.asc_nulls_last("status")))
 
 
+def traffic_per_window(log: DataFrame, every: str = "10 minutes") -> DataFrame:
+    """Requests and bytes per tumbling window of log time (epoch-aligned), oldest first.
+
+    The batch counterpart of the streaming window totals: run over the stored
+    log, it gives the same rows the stream holds once every line has arrived.
+    """
+    return (log.where(F.col("datetime").isNotNull())
+            .groupBy(F.window("datetime", every).alias("w"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_bytes"))
+            .select(F.col("w.start").alias("window_start"), "requests", "total_bytes")
+            .orderBy("window_start"))
+
+
 def error_share_by_day(log: DataFrame) -> DataFrame:
     """Requests, client errors (4xx), server errors (5xx) and their share per log day."""
     status = F.col("status")
@@ -340,6 +353,10 @@ def log_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_by_day(log_table(spark, data_dir))
 
 
+def log_traffic_by_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic_per_window(log_table(spark, data_dir), "10 minutes")
+
+
 def log_error_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_share_by_day(log_table(spark, data_dir))
 
@@ -458,7 +475,7 @@ FROM log WHERE datetime IS NOT NULL GROUP BY 1, 2 ORDER BY day, status ASC NULLS
 WINDOW_COUNTS_SQL = PARSED_LOG_SQL + """
 SELECT time_bucket(INTERVAL 10 minute, datetime) AS window_start, count(*) AS requests,
        CAST(sum(content_size) AS BIGINT) AS total_bytes
-FROM log WHERE datetime IS NOT NULL GROUP BY 1"""
+FROM log WHERE datetime IS NOT NULL GROUP BY 1 ORDER BY window_start"""
 
 ERROR_SHARE_BY_DAY_SQL = PARSED_LOG_SQL + """
 SELECT strftime(datetime, '%Y/%m/%d') AS day, count(*) AS requests,
