@@ -91,7 +91,11 @@ def keep_matching(lines: DataFrame, text: str = "KBDOC") -> DataFrame:
 def time_buckets(lines: DataFrame, time_col: str | None = None,
                  every: str = "10 minutes") -> DataFrame:
     """Tag lines with day (yy-MM-dd), hm (HHmm) and sec (ss) folders of their time
-    rounded down to the bucket. Without a time column, the arrival time is used."""
+    rounded down to the bucket. Without a time column, the arrival time is used.
+
+    The rounding is explicit rather than Spark's window(), which filters out rows
+    whose time is NULL; here such a line is kept, with NULL folder values.
+    """
     ts = F.col(time_col) if time_col else F.current_timestamp()
     bucket = floor_time(ts, every)
     return lines.select(

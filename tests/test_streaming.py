@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -162,3 +163,11 @@ def test_attempt_without_a_marker_is_never_read(spark, tmp_path):
     assert read_batches(spark, out, "k string, n bigint").count() == 0
     write_batch_once(out, parquet_writer(lambda b: b))(spark.createDataFrame([("kept", 1)], "k string, n bigint"), 0)
     assert [tuple(r) for r in read_batches(spark, out, "k string, n bigint").collect()] == [("kept", 1, 0)]
+
+
+def test_time_buckets_keep_lines_without_a_time(spark):
+    df = spark.createDataFrame([("a", None), ("b", dt.datetime(2024, 1, 2, 0, 19, 59))],
+                               "value string, at timestamp")
+    got = sorted(tuple(r) for r in jobs.time_buckets(df, "at").collect() if r["value"] == "a")
+    assert got == [("a", None, None, None)]
+    assert jobs.time_buckets(df, "at").count() == 2
