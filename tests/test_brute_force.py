@@ -81,3 +81,31 @@ def test_python_date_parser_rejects_impossible_dates():
     for text in ["29/Feb/2025:00:00:00", "01/Foo/2025:00:00:00", "", None, "01/Jun/2025:24:00:00",
                  "1/Jun/2025:00:00:00x"]:
         assert parse_log_date_text(text) is None
+
+
+def python_padded_int(text):
+    if text is None or not re.fullmatch(r" *-?[0-9]+ *", text, re.ASCII):
+        return None
+    number = int(text.strip(" "))
+    return number if -2 ** 31 <= number < 2 ** 31 else None
+
+
+def python_digits(text):
+    if text is None or not re.fullmatch(r"[0-9]+", text, re.ASCII):
+        return None
+    number = int(text)
+    return number if number < 2 ** 63 else None
+
+
+def test_lenient_numbers_match_python_rules(spark):
+    from loglens.functions.numbers import digits_to_long, padded_int
+
+    rng = random.Random(5)
+    alphabet = ["0", "1", "9", " ", "-", "+", ".", "a", "٣"]
+    texts = [("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))),) for _ in range(500)]
+    texts += [("2147483647",), ("2147483648",), ("-2147483648",), ("9223372036854775808",), (None,)]
+    df = spark.createDataFrame(texts, "v string").select(
+        "v", padded_int("v").alias("i"), digits_to_long("v").alias("l"))
+    for row in df.collect():
+        assert row["i"] == python_padded_int(row["v"]), row["v"]
+        assert row["l"] == python_digits(row["v"]), row["v"]
