@@ -202,6 +202,28 @@ def daily_unique_hosts_approx(log: DataFrame, lg_config_k: int = 14) -> DataFram
             .orderBy("day"))
 
 
+def daily_host_sketches(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One serialized HLL sketch of the hosts of each log day (binary, a few KB).
+
+    Stored once, the sketches answer distinct-host questions over any set of
+    days by merging, without reading the log again.
+    """
+    return (log.where(F.col("datetime").isNotNull())
+            .groupBy(lf.day_text("datetime").alias("day"))
+            .agg(F.hll_sketch_agg("host", lg_config_k).alias("hosts_sketch")))
+
+
+def distinct_hosts_over(sketches: DataFrame, first_day: str | None = None,
+                        last_day: str | None = None) -> DataFrame:
+    """Estimated distinct hosts over the days in [first_day, last_day] (yyyy/MM/dd)."""
+    chosen = sketches
+    if first_day is not None:
+        chosen = chosen.where(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        chosen = chosen.where(F.col("day") <= F.lit(last_day))
+    return chosen.agg(F.hll_sketch_estimate(F.hll_union_agg("hosts_sketch")).alias("hosts_estimate"))
+
+
 def top_status_endpoints(log: DataFrame, k: int = 10, status: int = 404) -> DataFrame:
     """The k endpoints that most often answered with one status (404 by default)."""
     hits = (log.where(F.col("status") == F.lit(status))
@@ -357,6 +379,11 @@ def log_traffic_by_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_per_window(log_table(spark, data_dir), "10 minutes")
 
 
+def log_unique_hosts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct hosts over the whole log, merged from daily sketches."""
+    return distinct_hosts_over(daily_host_sketches(log_table(spark, data_dir)))
+
+
 def log_error_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_share_by_day(log_table(spark, data_dir))
 

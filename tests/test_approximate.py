@@ -38,3 +38,21 @@ def test_endpoint_heavy_hitters(spark, request, folder, k):
     for endpoint, n in exact.items():
         if n >= kth + 0.02 * total:
             assert endpoint in returned
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_daily_sketches_merge_into_range_estimates(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    data_dir = request.getfixturevalue(folder)
+    log = al.log_table(spark, data_dir).where(F.col("datetime").isNotNull())
+    sketches = al.daily_host_sketches(log).cache()
+    days = sorted(r["day"] for r in sketches.select("day").collect())
+    first, last = days[0], days[len(days) // 2]
+    for lo, hi in [(None, None), (first, last)]:
+        chosen = log.withColumn("day", F.date_format("datetime", "yyyy/MM/dd"))
+        if lo is not None:
+            chosen = chosen.where((F.col("day") >= lo) & (F.col("day") <= hi))
+        exact = chosen.select("host").distinct().count()
+        estimate = al.distinct_hosts_over(sketches, lo, hi).first()["hosts_estimate"]
+        assert abs(estimate - exact) <= math.ceil(0.05 * exact)
