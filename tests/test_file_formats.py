@@ -146,3 +146,17 @@ def test_command_line_runner_stores_a_job_result(spark, sf, tmp_path):
     stored = [tuple(r) for r in spark.read.parquet(out).collect()]
     assert sorted(stored) == sorted(tuple(r) for r in al.log_top_hosts(spark, sf, k=3).collect())
     assert len(stored) == 3
+
+
+def test_client_ip_export_keeps_every_line_and_refuses_an_existing_folder(spark, tmp_path):
+    from loglens.plans import visitors as vs
+
+    # Made-up web-log lines for the test.
+    lines = spark.createDataFrame(
+        [(1, "10.0.0.1 - 7 [01/Jun/2025:00:00:01 +0100] x"), (2, ""), (3, "10.0.0.1"), (4, "10.0.0.1 - 7")],
+        "line_id long, value string")
+    target = str(tmp_path / "ips")
+    vs.export_client_ips(lines, target)
+    assert sorted(r["value"] for r in scan_text(spark, target).collect()) == ["", "10.0.0.1", "10.0.0.1", "10.0.0.1"]
+    with pytest.raises(Exception):
+        vs.export_client_ips(lines, target)
