@@ -67,3 +67,25 @@ def test_visits_are_aggregated_before_the_join(spark, sf):
     text = plan(vs.account_visits(spark, sf))
     join_at = min(i for i in (text.find("SortMergeJoin"), text.find("BroadcastHashJoin")) if i >= 0)
     assert "partial_count" in text[join_at:]
+
+
+def simple_plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_lowest_postal_codes_are_chosen_before_lists_are_built(spark, sf):
+    text = simple_plan(vs.first_postal_codes(spark, sf, k=5))
+    assert "TakeOrderedAndProject(limit=5" in text
+    assert "BroadcastExchange" in text
+    # the name lists are aggregated above the semi-join that keeps the k codes
+    assert 0 <= text.find("collect_list") < text.find("LeftSemi")
+
+
+def test_account_ids_are_deduplicated_before_the_anti_join(spark, sf):
+    text = simple_plan(vs.web_visitors_without_account(spark, sf))
+    anti = text.find("LeftAnti")
+    assert anti >= 0
+    assert text[anti:].count("HashAggregate(keys=[user_id") >= 2
