@@ -12,6 +12,7 @@ from loglens.llm.licenses import scan_licenses
 from loglens.llm.line_dedup import repeated_lines
 from loglens.llm.mixture import mix_sources
 from loglens.llm.near_dedup import near_duplicate_groups
+from loglens.llm.passages import remove_repeated_passages
 from loglens.llm.toxicity import fit_toxicity_model, score_toxicity
 from loglens.sources.files import read_table
 
@@ -68,3 +69,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document, with coverage and place."""
     return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+def repeated_passage_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document stand in passages that occur earlier, and a checksum of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
