@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.tables import stored
+
 MIN_WORDS = 8
 _BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -34,15 +36,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the input, not against what is left of it. Blank lines stay, null texts have
     no lines, and rows with a null id or a repeated id keep their order by id.
     """
-    lines = _lines(docs, id_col, text_col).checkpoint()
-    firsts = (lines.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first"), F.first("n_words").alias("n_words"),
-                                        F.first("halves").alias("halves")).checkpoint())
+    lines = stored(_lines(docs, id_col, text_col), "lines")
+    firsts = stored(lines.groupBy("line").agg(
+        F.min(F.struct("id", "line_no")).alias("first"), F.first("n_words").alias("n_words"),
+        F.first("halves").alias("halves")), "first-lines")
     exact = (lines.join(firsts.select("line", "first"), "line")
              .where("NOT (id <=> first.id AND line_no = first.line_no)").select("id", "line_no"))
 
-    halves = firsts.where(F.col("n_words") >= min_words).select("first", F.explode("halves").alias("half"))
+    halves = firsts.where(F.col("n_words") >= min_words).select("first", F.posexplode("halves").alias("which", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    candidates = halves.join(shared, "half", "left_semi").select("first").distinct()
+    candidates = (halves.join(shared, "half", "left_semi").groupBy("first")
+                  .agg(F.bool_or(F.col("which") % 2 == 0).alias("starts_alike"), F.bool_or(F.col("which") % 2 == 1).alias("ends_alike")))
     near = _near_repeats(_candidate_words(docs, candidates, id_col, text_col).checkpoint(), min_words)
     return exact.unionByName(near).distinct().withColumnRenamed("id", id_col)
 
@@ -79,15 +83,15 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _candidate_words(docs: DataFrame, candidates: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, line_no, words) of the candidate lines, words as hashes."""
+    """The candidate lines with their words as hashes, and which half they share with another line."""
     wanted = (candidates.groupBy(F.col("first.id").alias("__id"))
-              .agg(F.collect_set("first.line_no").alias("__lines")))
+              .agg(F.collect_set(F.struct("first.line_no", "starts_alike", "ends_alike")).alias("__lines")))
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         wanted, F.col("id").eqNullSafe(F.col("__id")))
-    picked = found.select("id", F.split("text", "\n").alias("all"), F.explode("__lines").alias("line_no"))
-    return (picked.select("id", "line_no", _spaced(F.get("all", F.col("line_no"))).alias("value"))
+    picked = found.select("id", F.split("text", "\n").alias("all"), F.explode("__lines").alias("line"))
+    return (picked.select("id", "line.*", _spaced(F.get("all", F.col("line.line_no"))).alias("value"))
             .where("value <> ''")
-            .select("id", "line_no", F.transform(F.split("value", " "), lambda w: F.xxhash64(w)).alias("words")))
+            .select("id", "line_no", "starts_alike", "ends_alike", F.transform(F.split("value", " "), lambda w: F.xxhash64(w)).alias("words")))
 
 
 def _near_repeats(candidates: DataFrame, min_words: int) -> DataFrame:
@@ -108,7 +112,7 @@ def _near_repeats(candidates: DataFrame, min_words: int) -> DataFrame:
 
 
 def _neighbourhood() -> Column:
-    """A key for the whole line and two for each word left out.
+    """A key for the whole line and two for each word left out of the half that may differ.
 
     The key covers the pairs of neighbouring words, as a sum and an exclusive or, so that
     leaving out a word changes three of them, whatever the length of the line.
@@ -121,7 +125,8 @@ def _neighbourhood() -> Column:
                    'xor', aggregate(s.pairs, 0L, (t, x) -> t ^ x))),
             t -> concat(
               array(named_struct('key', xxhash64(t.sum, t.xor, s.n), 'kind', 'whole')),
-              flatten(transform(s.w, (w, i) ->
+              flatten(transform(filter(sequence(0, s.n - 1), i -> starts_alike AND i >= int((s.n - 2) div 2)
+                                       OR ends_alike AND i < s.n - int((s.n - 2) div 2)), i ->
                 transform(array(xxhash64(if(i = 0, 0L, get(s.w, i - 1)), get(s.w, i + 1))), joined ->
                   transform(array(named_struct(
                       'sum', t.sum - shiftrightunsigned(get(s.pairs, i), 24) - shiftrightunsigned(get(s.pairs, i + 1), 24)

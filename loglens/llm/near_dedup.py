@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from loglens.llm.components import connected_components
 from loglens.llm.hashing import folded_words, mix, shingles, word_hashes
+from loglens.llm.tables import stored
 
 BANDS = 32
 ROWS_PER_BAND = 4
@@ -98,7 +99,7 @@ def near_duplicate_groups(
     buckets = classes.select("node", F.explode(_band_keys()).alias("bucket"))
     shared = (buckets.join(buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
                            .where("n > 1").drop("n"), "bucket").checkpoint())
-    texts = rows.join(shared.select(F.col("node").alias("id")).distinct(), "id", "left_semi").checkpoint()
+    texts = stored(rows.join(shared.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = _likely(pairs, classes.select("node", "signature"), id_type, percent, miss_probability)
