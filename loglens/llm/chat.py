@@ -98,7 +98,10 @@ def fit_role_model(transcripts: DataFrame, text_col: str = "text", turns_col: st
                                           "b": pa.array(right, pa.int64()), "n": pa.array(list(totals.values()), pa.int64())})
 
     first, following = np.full(_STATES, 0.1), np.full((_STATES, _STATES), 0.1)
-    features = [np.full((_STATES, size), 0.1) for size in _SIZES]
+    # Before any count, a marker speaks for its role, and the form of a line for none.
+    features = [np.full((_STATES, _SIZES[0]), 0.1), *(np.ones((_STATES, size)) for size in _SIZES[1:])]
+    for role in range(len(ROLES)):
+        features[0][2 * role, 1 + role] += 5
     rows = transcripts.select(F.col(text_col).alias("text"), F.col(turns_col).alias("turns")).where(
         "text IS NOT NULL AND turns IS NOT NULL")
     for row in rows.mapInArrow(count, "kind string, a long, b long, n long").groupBy("kind", "a", "b").agg(F.sum("n").alias("n")).collect():

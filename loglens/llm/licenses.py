@@ -2,7 +2,7 @@
 
 1. License templates are fingerprinted: of every three neighbouring 3-word runs, the one with the
    smallest hash goes into an inverted index. A text that shares five consecutive words
-   with a template shares at least one fingerprint.
+   with a template shares at least one fingerprint. Of one-line notices, every run is taken.
 2. Each text is looked up in the index, run by run. Hits of one template on about the same
    diagonal are one candidate place.
 3. There, template and text are aligned word by word within a band around the
@@ -23,6 +23,7 @@ from loglens.llm.hashing import window_hashes, word_hashes
 
 RUN = 3
 WINDOW = 3
+SHORT_NOTICE = 12
 BAND = 8
 MIN_COVERAGE = 0.8
 
@@ -70,8 +71,9 @@ class LicenseIndex:
             runs = window_hashes(word_hashes(words), min(RUN, len(words)))
             if len(words) < RUN:
                 raise ValueError(f"the template {name!r} has fewer than {RUN} words")
-            for start in range(max(1, len(runs) - WINDOW + 1)):
-                chosen = start + int(runs[start:start + WINDOW].argmin())
+            window = WINDOW if len(words) > SHORT_NOTICE else 1
+            for start in range(max(1, len(runs) - window + 1)):
+                chosen = start + int(runs[start:start + window].argmin())
                 if (name, chosen) not in index[int(runs[chosen])]:
                     index[int(runs[chosen])].append((name, chosen))
         self._places = dict(index)
