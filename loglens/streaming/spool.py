@@ -11,24 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Spark skips files that are older than the newest one by more than this; its own default is a week.
+ANY_FILE_AGE = "36500d"
 
-def spool_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+
+def spool_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None,
+                max_file_age: str = ANY_FILE_AGE) -> DataFrame:
     """New files of a folder as a stream of (file_name, value) lines.
 
     `file_name` is the base name of the file each line came from (the
     file-header tag). `files_per_batch` caps how many files one micro-batch
-    takes; files are taken oldest first.
+    takes; files are taken oldest first. Files count however old their
+    modification time is, unless `max_file_age` sets a bound.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", max_file_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     return reader.load(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
 
 
 def spool_events(spark: SparkSession, folder: str, schema: str | T.StructType,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None, max_file_age: str = ANY_FILE_AGE) -> DataFrame:
     """New JSON-lines event files (a body plus header fields) as a stream."""
-    reader = spark.readStream.format("json").schema(schema)
+    reader = spark.readStream.format("json").schema(schema).option("maxFileAge", max_file_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     return reader.load(folder).withColumn("file_name", F.col("_metadata.file_name"))
