@@ -24,11 +24,12 @@ HOST_PATTERN = r"^(\S+)\s"
 LOG_DATE_PATTERN = r"(\d{2}/(?:" + "|".join(MONTHS) + r")/\d{4}:\d{2}:\d{2}:\d{2})"
 LOG_DATE_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
-# The quoted request: method, endpoint and an optional protocol.
-REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
+# The quoted request: method, endpoint and protocol, or method and endpoint alone.
+# Two branches keep the time linear on a long endpoint without a closing quote.
+REQUEST_PATTERN = r'"(\S+)\s(?:(\S+)\s+(\S*)"|(\S+)")'
 
 # The request followed by the next two whitespace-separated tokens (status and
-# size). Both trailing groups always match, so groups 1-3 are exactly those of
+# size). Both trailing groups always match, so groups 1-4 are exactly those of
 # the first match of REQUEST_PATTERN alone.
 REQUEST_TAIL_PATTERN = REQUEST_PATTERN + r"\s*(\S*)\s*(\S*)"
 
@@ -36,7 +37,7 @@ REQUEST_TAIL_PATTERN = REQUEST_PATTERN + r"\s*(\S*)\s*(\S*)"
 # The whole line around the first request match, rewritten to its five groups
 # separated by '\n'. A newline is whitespace, so it cannot occur inside a group.
 _REQUEST_LINE = r"(?s)^.*?" + REQUEST_TAIL_PATTERN + r".*$"
-_REQUEST_GROUPS = "$1\n$2\n$3\n$4\n$5"
+_REQUEST_GROUPS = "$1\n$2$4\n$3\n$5\n$6"
 
 
 def _col(value: str | Column) -> Column:
@@ -61,30 +62,6 @@ def log_datetime(value: str | Column = "value") -> Column:
     return parse_log_date(log_date_text(value))
 
 
-def method(value: str | Column = "value") -> Column:
-    return F.regexp_extract(_col(value), REQUEST_TAIL_PATTERN, 1)
-
-
-def endpoint(value: str | Column = "value") -> Column:
-    return F.regexp_extract(_col(value), REQUEST_TAIL_PATTERN, 2)
-
-
-def protocol(value: str | Column = "value") -> Column:
-    return F.regexp_extract(_col(value), REQUEST_TAIL_PATTERN, 3)
-
-
-def status(value: str | Column = "value") -> Column:
-    """The token after the request, as INT when it is exactly three digits."""
-    token = F.regexp_extract(_col(value), REQUEST_TAIL_PATTERN, 4)
-    return F.when(token.rlike(r"\A[0-9]{3}\z"), token.cast("int"))
-
-
-def content_size(value: str | Column = "value") -> Column:
-    """The token after the status, as BIGINT when all digits and in range."""
-    token = F.regexp_extract(_col(value), REQUEST_TAIL_PATTERN, 5)
-    return F.when(token.rlike(r"\A[0-9]+\z"), token.try_cast("bigint"))
-
-
 def request_parts(value: str | Column = "value") -> Column:
     """[method, endpoint, protocol, status token, size token] of the first
     request match, from one regex rewrite; NULL when the line has no request."""

@@ -6,24 +6,19 @@ by value and runs where the package itself is not installed.
 
 from __future__ import annotations
 
-import datetime as _dt
+from datetime import datetime, timezone
 
 # English month abbreviations of a log date, January to December.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_FORMAT = "%d/%b/%Y:%H:%M:%S"
 
 
 def parse_log_date_text(text):
     """'dd/MMM/yyyy:HH:mm:ss' to a UTC-labelled wall-clock datetime; None if invalid."""
-    if not text or len(text) != 20 or text[2] != "/" or text[6] != "/" or text[11] != ":":
-        return None
-    if text[3:6] not in MONTHS:
-        return None
-    digits = text[0:2] + text[7:11] + text[12:14] + text[15:17] + text[18:20]
-    if not (digits.isascii() and digits.isdigit()) or text[14] != ":" or text[17] != ":":
-        return None
     try:
-        return _dt.datetime(int(text[7:11]), MONTHS.index(text[3:6]) + 1, int(text[0:2]),
-                            int(text[12:14]), int(text[15:17]), int(text[18:20]),
-                            tzinfo=_dt.timezone.utc)
+        parsed = datetime.strptime(text or "", _FORMAT)
     except ValueError:
         return None
+    # strptime also takes single digits and any letter case.
+    same = text == f"{parsed:%d}/{MONTHS[parsed.month - 1]}/{parsed.year:04d}:{parsed:%H:%M:%S}"
+    return parsed.replace(tzinfo=timezone.utc) if same else None

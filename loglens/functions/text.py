@@ -21,9 +21,11 @@ def split_like_jvm(value: str | Column, separator: str) -> Column:
 
     Empty tokens between separators are kept, trailing empty tokens are dropped,
     a non-empty value made only of separators gives [] and '' gives [''].
+    The separator is a pattern of bounded length.
     """
     text = _col(value)
-    stripped = F.regexp_replace(text, f"(?:{separator})+\\z", "")
+    # The look-behind keeps the search from starting anew inside a run of separators.
+    stripped = F.regexp_replace(text, f"(?<!{separator})(?:{separator})++\\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

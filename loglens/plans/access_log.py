@@ -18,16 +18,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import logfields as lf
 from loglens.functions.pydate import parse_log_date_text
 from loglens.operators.relational import apply_udf, top_k
 from loglens.session import use_log_clock
-from loglens.sources.files import read_lines, read_table, scan_parquet, scan_text, sink_parquet
+from loglens.sources.files import read_table, scan_parquet, scan_text, sink_parquet
 
 LINES_TABLE = "access_lines"
+SKETCH_GROUPS = 32
 
 # Schema of a parsed access log, in column order.
 LOG_SCHEMA = ("host string, method string, endpoint string, protocol string, "
@@ -52,7 +53,7 @@ def parse_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed access log of a data folder's `access_lines` table."""
     use_log_clock(spark)
-    return parse_log(read_lines(spark, data_dir, LINES_TABLE))
+    return parse_log(read_table(spark, data_dir, LINES_TABLE))
 
 
 # --- parse and store -------------------------------------------------------
@@ -60,7 +61,7 @@ def log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with its line_id and parsed fields."""
     use_log_clock(spark)
-    return parse_log(read_lines(spark, data_dir, LINES_TABLE), keep=("line_id",))
+    return parse_log(read_table(spark, data_dir, LINES_TABLE), keep=("line_id",))
 
 
 def log_etl(spark: SparkSession, source: str, target: str,
@@ -107,7 +108,7 @@ def method_counts(log: DataFrame) -> DataFrame:
 
 def top_endpoints_by_bytes(log: DataFrame, k: int = 5) -> DataFrame:
     """The k endpoints with the largest total bytes (not the largest single response)."""
-    totals = log.groupBy("endpoint").agg(F.sum("content_size").alias("total_bytes"))
+    totals = log.groupBy("endpoint").agg(F.try_sum("content_size").alias("total_bytes"))
     return top_k(totals, [F.desc_nulls_last("total_bytes"), F.asc("endpoint")], k)
 
 
@@ -120,7 +121,7 @@ def top_endpoints_by_hits(log: DataFrame, k: int = 5) -> DataFrame:
 def bytes_by_day(log: DataFrame) -> DataFrame:
     """Total bytes per log day (yyyy/MM/dd), busiest first; undated lines form a NULL day."""
     return (log.groupBy(lf.day_text("datetime").alias("day"))
-            .agg(F.sum("content_size").alias("total_bytes"))
+            .agg(F.try_sum("content_size").alias("total_bytes"))
             .orderBy(F.desc_nulls_last("total_bytes"), F.asc_nulls_last("day")))
 
 
@@ -133,7 +134,7 @@ def top_hosts(log: DataFrame, k: int = 5) -> DataFrame:
 def top_hours(log: DataFrame, k: int = 5) -> DataFrame:
     """The k hours of the day (0-23, pooled over all days) with the most bytes."""
     totals = (log.groupBy(F.hour("datetime").alias("hour"))
-              .agg(F.sum("content_size").alias("total_bytes")))
+              .agg(F.try_sum("content_size").alias("total_bytes")))
     return top_k(totals, [F.desc_nulls_last("total_bytes"), F.asc_nulls_last("hour")], k)
 
 
@@ -235,7 +236,7 @@ def hourly_traffic_by_day(log: DataFrame) -> DataFrame:
     """Requests and bytes for every (day, hour) that has lines."""
     return (log.where(F.col("datetime").isNotNull())
             .groupBy(lf.day_text("datetime").alias("day"), F.hour("datetime").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_bytes"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.try_sum("content_size").alias("total_bytes"))
             .orderBy("day", "hour"))
 
 
@@ -255,7 +256,7 @@ def traffic_per_window(log: DataFrame, every: str = "10 minutes") -> DataFrame:
     """
     return (log.where(F.col("datetime").isNotNull())
             .groupBy(F.window("datetime", every).alias("w"))
-            .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_bytes"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.try_sum("content_size").alias("total_bytes"))
             .select(F.col("w.start").alias("window_start"), "requests", "total_bytes")
             .orderBy("window_start"))
 
@@ -275,14 +276,50 @@ def error_share_by_day(log: DataFrame) -> DataFrame:
             .orderBy("day"))
 
 
+def probing_hosts(log: DataFrame, status: int = 404) -> DataFrame:
+    """Hosts by the number of different endpoints they asked for that answered with one status.
+
+    Hosts that try many missing pages look for weak spots. Requests are first counted per host and endpoint.
+    """
+    hits = log.groupBy("host", "endpoint").agg(
+        F.count_if(F.col("status") == status).alias("not_found"), F.count(F.lit(1)).alias("requests"))
+    return (hits.groupBy("host").agg(F.count_if(F.col("not_found") > 0).alias("missing_endpoints"),
+                                     F.sum("not_found").alias("not_found"), F.sum("requests").alias("requests"))
+            .where("not_found > 0").orderBy(F.desc("missing_endpoints"), F.desc("not_found"), F.asc("host")))
+
+
+def request_bursts(log: DataFrame, span: int = 60) -> DataFrame:
+    """Per host, the most requests within any `span` seconds, and when they first began.
+
+    Requests are counted per second first. Seconds are then summed in stretches of time, each with the
+    `span` seconds after it, so that the busiest host is spread over many tasks.
+    """
+    stretch = max(3600, span)
+    seconds = (log.where(F.col("datetime").isNotNull()).groupBy("host", F.unix_seconds("datetime").alias("second"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    own = F.floor(F.col("second") / stretch)
+    placed = seconds.select("host", "second", "n", own.alias("own"), F.explode(
+        F.array_distinct(F.array(own, F.floor((F.col("second") - span + 1) / stretch)))).alias("part"))
+    ahead = Window.partitionBy("host", "part").orderBy("second").rangeBetween(0, span - 1)
+    bursts = placed.withColumn("burst", F.sum("n").over(ahead)).where("part = own")
+    return (bursts.groupBy("host").agg(F.max(F.struct("burst", (-F.col("second")).alias("start"))).alias("top"), F.sum("n").alias("requests"))
+            .select("host", F.col("top.burst").alias("burst_requests"),
+                    F.timestamp_seconds(-F.col("top.start")).alias("burst_start"), "requests")
+            .orderBy(F.desc("burst_requests"), F.asc("host")))
+
+
 def endpoint_hits_approx_top(log: DataFrame, k: int = 10, tracked: int = 10000) -> DataFrame:
     """Heavy-hitter sketch of endpoint hits: memory bounded by `tracked` items.
 
-    Each task builds a frequent-items sketch and the sketches merge in one
-    final step, so no per-endpoint table is ever built. The count error is at
-    most a small fraction of all lines (about 3.5 / `tracked`).
+    Each task builds a frequent-items sketch. The sketches merge in groups
+    first, so that the last step gets a fixed number of them however many
+    tasks there are. The count error is at most a small fraction of all lines
+    (about 3.5 / `tracked` for each of the two merges).
     """
-    top = log.agg(F.expr(f"approx_top_k(endpoint, {int(k)}, {int(tracked)})").alias("top"))
+    grouped = log.select("endpoint", (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
+    sketches = grouped.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(endpoint, {int(tracked)})").alias("sketch"))
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     return (top.select(F.inline("top"))
             .select(F.col("item").alias("endpoint"), F.col("count").alias("requests_estimate"))
             .orderBy(F.desc("requests_estimate"), F.asc("endpoint")))
@@ -299,6 +336,14 @@ def parse_time_with_udf(lines: DataFrame, fn: Callable = parse_log_date_text,
 
 # --- jobs over a data folder -----------------------------------------------
 
+def log_probing_hosts(spark: SparkSession, data_dir: str, status: int = 404) -> DataFrame:
+    return probing_hosts(log_table(spark, data_dir), status)
+
+
+def log_request_bursts(spark: SparkSession, data_dir: str, span: int = 60) -> DataFrame:
+    return request_bursts(log_table(spark, data_dir), span)
+
+
 def log_protocol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return protocol_counts(log_table(spark, data_dir))
 
@@ -337,12 +382,12 @@ def log_404_by_day(spark: SparkSession, data_dir: str, status: int = 404) -> Dat
 
 def log_parse_time_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return parse_time_with_udf(read_lines(spark, data_dir, LINES_TABLE))
+    return parse_time_with_udf(read_table(spark, data_dir, LINES_TABLE))
 
 
 def log_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return parse_quality(read_lines(spark, data_dir, LINES_TABLE))
+    return parse_quality(read_table(spark, data_dir, LINES_TABLE))
 
 
 def access_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +396,7 @@ def access_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return late_arrivals(read_lines(spark, data_dir, LINES_TABLE))
+    return late_arrivals(read_table(spark, data_dir, LINES_TABLE))
 
 
 def log_daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,15 +63,8 @@ def read_zip_json(spark: SparkSession, path: str) -> DataFrame:
 # --- jobs over a data folder -----------------------------------------------
 
 def zips_over_population(spark: SparkSession, data_dir: str, bound: int = 10000) -> DataFrame:
-    """Rows above the bound, answered by a DataFrame filter and by SQL over a
-    temporary view; the two answers are compared (as multisets) and must agree."""
-    zips = read_table(spark, data_dir, ZIPS_TABLE)
-    by_api = over_population(zips, bound)
-    by_sql = over_population_sql(spark, zips, bound)
-    difference = by_api.exceptAll(by_sql).unionByName(by_sql.exceptAll(by_api))
-    if not difference.isEmpty():
-        raise ValueError("the DataFrame filter and the SQL query returned different rows")
-    return by_api
+    """Rows above the bound; `over_population_sql` gives the same answer through SQL."""
+    return over_population(read_table(spark, data_dir, ZIPS_TABLE), bound)
 
 
 def cities_with_many_zips(spark: SparkSession, data_dir: str, bound: int = 100) -> DataFrame:

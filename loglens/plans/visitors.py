@@ -27,7 +27,6 @@ from loglens.operators.relational import (
 )
 from loglens.session import fresh_path, use_log_clock
 from loglens.sources.files import (
-    read_lines,
     read_table,
     scan_positional,
     scan_text,
@@ -68,13 +67,21 @@ def requests_per_user(lines: DataFrame) -> DataFrame:
     return lines.groupBy(user_id().alias("user_id")).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def requests_per_user_and_ip(lines: DataFrame) -> DataFrame:
+    """Lines per user id and client IP as rows, which stay small however busy a user is."""
+    return lines.groupBy(user_id().alias("user_id"), client_ip().alias("ip")).agg(F.count(F.lit(1)).alias("requests"))
+
+
 def top_users(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k user ids with the most requests, ties by user id."""
     return top_k(requests_per_user(lines), [F.desc("requests"), F.asc_nulls_last("user_id")], k)
 
 
 def ips_per_user(lines: DataFrame) -> DataFrame:
-    """Per user, the IP of every request (duplicates kept), ascending."""
+    """Per user, the IP of every request (duplicates kept), ascending.
+
+    A list must fit into one row; `requests_per_user_and_ip` has no such limit.
+    """
     pairs = lines.select(user_id().alias("user_id"), client_ip().alias("ip"))
     return sorted_list_per_key(pairs, ["user_id"], "ip", "ips")
 
@@ -164,33 +171,37 @@ def count_matching(spark: SparkSession, data_dir: str, text: str = ".jpg") -> Da
 
 def web_client_ips_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_path(spark, "client-ips")
-    export_client_ips(read_lines(spark, data_dir, WEB_TABLE), target)
+    export_client_ips(read_table(spark, data_dir, WEB_TABLE), target)
     return scan_text(spark, target).select(F.col("value").alias("ip"))
 
 
 def web_html_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return html_visitors(read_lines(spark, data_dir, WEB_TABLE))
+    return html_visitors(read_table(spark, data_dir, WEB_TABLE))
 
 
 def web_requests_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests_per_user(read_lines(spark, data_dir, WEB_TABLE))
+    return requests_per_user(read_table(spark, data_dir, WEB_TABLE))
+
+
+def web_user_ip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests_per_user_and_ip(read_table(spark, data_dir, WEB_TABLE))
 
 
 def web_top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return top_users(read_lines(spark, data_dir, WEB_TABLE), k)
+    return top_users(read_table(spark, data_dir, WEB_TABLE), k)
 
 
 def web_ips_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ips_per_user(read_lines(spark, data_dir, WEB_TABLE))
+    return ips_per_user(read_table(spark, data_dir, WEB_TABLE))
 
 
 def web_user_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_ips_per_user(read_lines(spark, data_dir, WEB_TABLE))
+    return distinct_ips_per_user(read_table(spark, data_dir, WEB_TABLE))
 
 
 def web_user_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     use_log_clock(spark)
-    return user_daily_requests(read_lines(spark, data_dir, WEB_TABLE))
+    return user_daily_requests(read_table(spark, data_dir, WEB_TABLE))
 
 
 def web_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +210,7 @@ def web_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits_with_names(read_lines(spark, data_dir, WEB_TABLE),
+    return visits_with_names(read_table(spark, data_dir, WEB_TABLE),
                              read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 
@@ -221,12 +232,12 @@ def accounts_scan_positional(spark: SparkSession, path: str) -> DataFrame:
 
 
 def web_visits_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits_by_postal_code(read_lines(spark, data_dir, WEB_TABLE),
+    return visits_by_postal_code(read_table(spark, data_dir, WEB_TABLE),
                                  read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 
 def web_visitors_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visitors_without_account(read_lines(spark, data_dir, WEB_TABLE),
+    return visitors_without_account(read_table(spark, data_dir, WEB_TABLE),
                                     read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 

@@ -22,31 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work (parsing, splitting) at least one task per core.
-
-    A Parquet file with a single row group, or a single small text file, is
-    scanned by one task. When a scan yields fewer partitions than the cluster
-    has cores, the rows are redistributed first: by a hash of `keys` (a unique
-    key spreads evenly and needs no sort to stay deterministic on retry), or
-    round-robin without keys. A large input already has more partitions than
-    cores and is left untouched, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
-# Unique keys of the raw line tables, used to spread their rows evenly.
-LINE_KEYS = {"access_lines": ("line_id",), "web_lines": ("line_id",), "prose_lines": ("doc_id", "line_no")}
-
-
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw lines, spread over the cores before it is parsed."""
-    return spread(read_table(spark, data_dir, name), LINE_KEYS.get(name, ()))
-
-
 def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per line of every matching file, blank and repeated lines kept."""
     paths = [path] if isinstance(path, str) else list(path)

@@ -222,7 +222,7 @@ def window_totals(lines: DataFrame, out: str, checkpoint: str, every: str = "10
     use_log_clock(lines.sparkSession)
     parsed = parse_log(lines).where(F.col("datetime").isNotNull())
     totals = (parsed.groupBy(F.window("datetime", every).alias("w"))
-              .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("total_bytes"))
+              .agg(F.count(F.lit(1)).alias("requests"), F.try_sum("content_size").alias("total_bytes"))
               .select(F.col("w.start").alias("window_start"), "requests", "total_bytes"))
     return _update_sink(totals, out, checkpoint, trigger)
 
