@@ -29,6 +29,8 @@ _REACH = LENGTH - GRAM  # farthest anchor from the start of its string
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(29)
+_POSITION = np.uint64(2**24 - 1)
+_STARTS_AT_ONCE = 2**23
 
 
 def _refined(near: np.ndarray, later: np.ndarray, offset: int) -> np.ndarray:
@@ -48,14 +50,20 @@ def string_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchors(grams: np.ndarray) -> np.ndarray:
-    """For the start of every string, the leftmost position of its smallest gram."""
-    best, width = np.arange(len(grams), dtype=np.int64), 1
-    while width < _REACH + 1:
-        step = min(width, _REACH + 1 - width)
-        left, right = best[:-step], best[step:]
-        best = np.where(grams[right] < grams[left], right, left)
-        width += step
-    return best
+    """For the start of every string, the leftmost position of its smallest gram.
+
+    Grams are ordered by their upper bits, with the position in the lower ones.
+    """
+    found = []
+    for start in range(0, len(grams) - _REACH, _STARTS_AT_ONCE):
+        part = grams[start:start + _STARTS_AT_ONCE + _REACH]
+        smallest, width = (part & ~_POSITION) | np.arange(len(part), dtype=np.uint64), 1
+        while width < _REACH + 1:
+            step = min(width, _REACH + 1 - width)
+            smallest = np.minimum(smallest[:-step], smallest[step:])
+            width += step
+        found.append((smallest & _POSITION).astype(np.int64) + start)
+    return np.concatenate(found)
 
 
 def _regions(data: np.ndarray) -> tuple[np.ndarray, ...]:
