@@ -147,9 +147,10 @@ def fit_language_model(
 
 
 def _fit(counts: np.ndarray, langs: np.ndarray, weights: np.ndarray, centroids: int) -> LanguageModel:
-    order = np.lexsort((counts @ np.arange(1, FEATURES + 1), langs))  # the rows arrive in any order
+    positions = np.arange(1, FEATURES + 1)
+    order = np.lexsort(([int(row @ positions) for row in counts], langs))  # the rows arrive in any order
     counts, langs = counts[order], langs[order]
-    vectors = np.stack([_vector(row, weights) for row in counts])
+    vectors = np.stack([_vector(row, weights).astype(np.float32) for row in counts])
     found, names = [], []
     for lang in sorted(set(langs)):
         centres = _spherical_k_means(vectors[langs == lang], centroids)
