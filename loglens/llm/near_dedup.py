@@ -10,9 +10,10 @@
 5. Links join nodes into components; each component keeps its smallest id.
 
 A bucket is never expanded into all its pairs. Its members are first compared
-with its smallest node. Only members that end up in another component than that
-node are then compared with the rest of the bucket, so that no link between two
-components is missed, however large the group of copies is.
+with its smallest node. Only members that are then outside the bucket's largest
+component are compared with the rest of it, block by block within tasks, so that
+no link between two components is missed, however large the group of copies is,
+and no pair but a link becomes a row.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from loglens.llm.tables import stored
 BANDS = 32
 ROWS_PER_BAND = 4
 BATCH = 32
+BLOCK_SIZE = 2**18  # shingles and signature values of the texts that a task compares with as many others
 MISS_PROBABILITY = 1e-6
 
 _SIZE = BANDS * ROWS_PER_BAND
@@ -71,6 +73,16 @@ def least_agreements(percent: int, miss_probability: float, size: int = _SIZE, b
     return least
 
 
+def _agreeing(left: np.ndarray, right: np.ndarray, least: dict[int, int]) -> np.ndarray:
+    """The rows of two aligned signature tables that stay after all batches."""
+    alive, agreed, seen = np.arange(len(left)), np.zeros(len(left), dtype=np.int64), 0
+    for compared, needed in least.items():
+        agreed = agreed + (left[alive, seen:compared] == right[alive, seen:compared]).sum(axis=1)
+        stays = agreed >= needed
+        alive, agreed, seen = alive[stays], agreed[stays], compared
+    return alive
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, percent: int = 75,
     miss_probability: float = MISS_PROBABILITY,
@@ -96,20 +108,18 @@ def near_duplicate_groups(
     sets = ["set_a", "set_b", "n_shingles"]
     classes = (signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*sets)
                .agg(F.min("id").alias("node"), F.first("signature").alias("signature")).checkpoint())
-    buckets = classes.select("node", F.explode(_band_keys()).alias("bucket"))
+    buckets = classes.select("node", "n_shingles", F.posexplode(_band_keys()).alias("band", "bucket"))
     shared = (buckets.join(buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
                            .where("n > 1").drop("n"), "bucket").checkpoint())
     texts = stored(rows.join(shared.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), "texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = _likely(pairs, classes.select("node", "signature"), id_type, percent, miss_probability)
-        return _exact(likely, texts, id_type, ngram, percent)
+    signatures = classes.select("node", "signature")
 
-    first = confirmed(shared.where("node <> leader")
-                      .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+    led = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    first = _exact(_likely(led, signatures, id_type, percent, miss_probability), texts, id_type, ngram, percent).checkpoint()
     located = (shared.join(connected_components(first), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    more = confirmed(_across_components(located)).checkpoint()
+    more = _links_in_blocks(_blocks(located), signatures, texts, id_type, ngram, percent, miss_probability).checkpoint()
     linked = connected_components(first.unionByName(more))
 
     membership = (classes.select(*sets, "node").join(linked, "node", "left")
@@ -155,16 +165,79 @@ def _signed(rows: DataFrame, id_type: T.DataType, ngram: int) -> DataFrame:
     return rows.mapInArrow(sign, schema)
 
 
-def _across_components(located: DataFrame) -> DataFrame:
-    """Pairs of bucket members from different components, without the pairs of the leader."""
-    mixed = (located.groupBy("bucket")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.min(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("main"))
-             .where("low < high").select("bucket", "main"))
-    others = located.join(mixed, "bucket").where("node <> leader")
-    strays = others.where("component <> main").select("bucket", F.col("node").alias("x"), F.col("component").alias("cx"))
-    return (strays.join(others.select("bucket", F.col("node").alias("y"), F.col("component").alias("cy")), "bucket")
-            .where("cx <> cy").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+def _blocks(located: DataFrame) -> DataFrame:
+    """(bucket, low, high, block, band, node, component): which blocks of a bucket are compared, and their nodes.
+
+    The leader of a bucket has met all others already. What remains is split into
+    the component with the most shingles and the strays, and each of the two into
+    blocks of limited size. Strays meet all blocks, the main component only strays.
+    """
+    others = located.where("node <> leader")
+    weights = others.groupBy("bucket", "component").agg(F.sum(F.col("n_shingles") + _SIZE).alias("weight"))
+    mixed = (weights.groupBy("bucket")
+             .agg(F.max_by("component", "weight").alias("main"), F.max("weight").alias("most"), F.sum("weight").alias("all"))
+             .where("most < all")
+             .select("bucket", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK_SIZE).alias("n_stray"),
+                     F.ceil(F.col("most") / BLOCK_SIZE).alias("n_main")))
+    stray, place = F.col("component") != F.col("main"), F.xxhash64("node")
+    return (others.join(mixed, "bucket")
+            .withColumn("block", F.when(stray, F.pmod(place, "n_stray")).otherwise(F.col("n_stray") + F.pmod(place, "n_main")))
+            .withColumn("other", F.explode(F.sequence(
+                F.lit(0).cast("long"), F.col("n_stray") - 1 + F.when(stray, F.col("n_main")).otherwise(0))))
+            .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "band", "node", "component"))
+
+
+def _links_in_blocks(
+    blocks: DataFrame, signatures: DataFrame, texts: DataFrame, id_type: T.DataType, ngram: int, percent: int, miss: float,
+) -> DataFrame:
+    """The links between the nodes of two blocks that are in different components.
+
+    A pair is compared in the first band that it shares. Only links leave the task.
+    """
+    least = least_agreements(percent, miss)
+
+    def compare(group: pa.Table) -> pa.Table:
+        block, low, high, band = (group[name].to_numpy() for name in ("block", "low", "high", "band"))
+        component = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
+        signed = group["signature"].combine_chunks().flatten().to_numpy().reshape(-1, _SIZE)
+        right = np.flatnonzero(block == high)
+        likely = {}
+        for row in np.flatnonzero(block == low):
+            others = right[component[right] != component[row]]
+            others = others[others > row] if low[0] == high[0] else others
+            others = others[_agreeing(np.broadcast_to(signed[row], (len(others), _SIZE)), signed[others], least)]
+            shared = (signed[others] == signed[row]).reshape(-1, BANDS, ROWS_PER_BAND).all(axis=2)
+            others = others[shared.argmax(axis=1) == band[0]]
+            if len(others):
+                likely[row] = others
+        links = _exact_links(likely, group["text"], ngram, percent)
+        return pa.table({"a": group["node"].take(pa.array([a for a, _ in links], pa.int64())),
+                         "b": group["node"].take(pa.array([b for _, b in links], pa.int64()))})
+
+    return (blocks.join(signatures, "node").join(texts.withColumnRenamed("id", "node"), "node")
+            .groupBy("bucket", "low", "high").applyInArrow(compare, _pair_schema(id_type)))
+
+
+def _exact_links(likely: dict[int, np.ndarray], texts: pa.ChunkedArray, ngram: int, percent: int) -> list[tuple[int, int]]:
+    """Which of the likely partners of each row are linked with it, by their full sets."""
+    if not likely:
+        return []
+    rows = np.unique(np.concatenate([*likely.values(), np.fromiter(likely, dtype=np.int64)]))
+    sets = [shingles(word_hashes(folded_words(texts[int(row)].as_py())), ngram) for row in rows]
+    sizes = np.array([len(items) for items in sets])
+    ends = np.cumsum(sizes)
+    distinct, items = np.unique(np.concatenate(sets), return_inverse=True)
+    marked, links = np.zeros(len(distinct), dtype=np.int64), []
+    for row, others in likely.items():
+        at, partners = np.searchsorted(rows, row), np.searchsorted(rows, others)
+        own = items[ends[at] - sizes[at]:ends[at]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[items], ends - sizes)[partners]
+        marked[own] = 0
+        linked = (common > 0) & (100 * common >= percent * (sizes[at] + sizes[partners] - common))
+        links += [(int(row), int(other)) for other in others[linked]]
+    return links
 
 
 def _pair_schema(id_type: T.DataType) -> T.StructType:
@@ -177,12 +250,7 @@ def _likely(pairs: DataFrame, signatures: DataFrame, id_type: T.DataType, percen
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, _SIZE) for i in (2, 3))
-            alive, agreed, seen = np.arange(len(left)), np.zeros(len(left), dtype=np.int64), 0
-            for compared, needed in least.items():
-                agreed = agreed + (left[alive, seen:compared] == right[alive, seen:compared]).sum(axis=1)
-                stays = agreed >= needed
-                alive, agreed, seen = alive[stays], agreed[stays], compared
-            yield batch.select([0, 1]).take(pa.array(alive))
+            yield batch.select([0, 1]).take(pa.array(_agreeing(left, right, least)))
 
     with_left = pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
     with_both = with_left.join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.llm import near_dedup
 from loglens.llm.chat import fit_role_model, format_transcripts, parse_turns
 from loglens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from loglens.llm.host_rules import apply_host_rules, text_counts
@@ -52,6 +53,17 @@ def test_every_operator_takes_odd_rows_and_empty_tables(spark, odd_docs):
         assert drop_contaminated(docs, items).columns == docs.columns
 
 
+def _near_duplicate_components(texts):
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and component[i] != component[j]:
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    return component
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(1)
     base = [_words(rng, 60, 500) for _ in range(12)]
@@ -61,15 +73,24 @@ def test_near_duplicates_match_brute_force(spark):
         for _ in range(rng.randrange(4)):
             words[rng.randrange(60)] = "changed"
         texts.append(" ".join(words))
-    sets = [{tuple(t.split()[i:i + 5]) for i in range(56)} for t in texts]
-    component = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if 100 * len(a & b) >= 75 * len(a | b) and component[i] != component[j]:
-                old, new = max(component[i], component[j]), min(component[i], component[j])
-                component = [new if c == old else c for c in component]
     got = {row["doc_id"]: row["component_id"] for row in near_duplicate_groups(_docs(spark, texts)).collect()}
-    assert [got[i] for i in range(len(texts))] == component
+    assert [got[i] for i in range(len(texts))] == _near_duplicate_components(texts)
+
+
+def test_large_groups_of_changed_copies_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SIZE", 4000)  # several blocks per bucket
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(160):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            words[rng.randrange(len(words))] = f"x{rng.random()}"
+        texts.append(" ".join(words))
+    expected = _near_duplicate_components(texts)
+    assert len(set(expected)) > 1
+    got = {row["doc_id"]: row["component_id"] for row in near_duplicate_groups(_docs(spark, texts)).collect()}
+    assert got == dict(enumerate(expected))
 
 
 def test_benchmark_words_match_brute_force(spark):
