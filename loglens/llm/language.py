@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.tables import stored
+
 FEATURES = 4096
 SAMPLE_ROWS = 4000
 CENTROIDS = 4
@@ -86,7 +88,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all rows with a language and a text that has letters.
 
-    Document frequencies count every row. The centroids are fitted on the driver on a
+    Document frequencies count every row. The centroids are fitted on a
     sample of about `sample_rows` rows, shared evenly by the languages and
     chosen by a hash of the id, so that reruns agree. Without any usable row the model knows no
     language and takes every text for `und`.
@@ -132,37 +134,40 @@ def fit_language_model(
                                           "data": pa.array([frequency.tobytes()], pa.binary())})
 
     schema = "lang string, n long, data binary"
-    frequency, n, samples, langs = np.zeros(FEATURES), 0, [], []
     # Task totals are added up in a few tasks first, so that the driver gets a bounded number of them.
-    for row in learned.mapInArrow(count, schema).repartition(8).mapInArrow(add, schema).toLocalIterator():
-        if row["lang"] is None:
-            frequency += np.frombuffer(row["data"], dtype=np.int64)
-            n += row["n"]
-        else:
-            samples.append(np.frombuffer(row["data"], dtype=np.int32))
-            langs.append(row["lang"])
-    if not samples:
-        return _NOTHING_LEARNED
-    return _fit(np.stack(samples), np.array(langs), np.log((1 + n) / (1 + frequency)) + 0.1, centroids)
+    counted = stored(learned.mapInArrow(count, schema).repartition(8).mapInArrow(add, schema), "language-sample")
+    frequency, n = np.zeros(FEATURES), 0
+    for row in counted.where("lang IS NULL").toLocalIterator():
+        frequency += np.frombuffer(row["data"], dtype=np.int64)
+        n += row["n"]
+    return _fit(counted.where("lang IS NOT NULL"), np.log((1 + n) / (1 + frequency)) + 0.1, centroids)
 
 
-def _fit(counts: np.ndarray, langs: np.ndarray, weights: np.ndarray, centroids: int) -> LanguageModel:
+def _fit(samples: DataFrame, weights: np.ndarray, centroids: int) -> LanguageModel:
+    """Find the centroids of each language in a task of its own; only they and the cosines reach the driver."""
     positions = np.arange(1, FEATURES + 1)
-    order = np.lexsort(([int(row @ positions) for row in counts], langs))  # the rows arrive in any order
-    counts, langs = counts[order], langs[order]
-    vectors = np.stack([_vector(row, weights).astype(np.float32) for row in counts])
-    found, names = [], []
-    for lang in sorted(set(langs)):
-        centres = _spherical_k_means(vectors[langs == lang], centroids)
-        found.append(centres)
-        names += [lang] * len(centres)
-    centres = np.concatenate(found)
-    own = np.array([[name == lang for name in names] for lang in langs])
-    nearest = np.where(own, vectors @ centres.T, -1).max(axis=1)
-    bands = np.array([_length_band(row) for row in counts])
+
+    def cluster(group: pa.Table) -> pa.Table:
+        counts = [np.frombuffer(data.as_py(), dtype=np.int32) for data in group["data"]]
+        counts.sort(key=lambda row: int(row @ positions))  # the rows arrive in any order
+        vectors = np.stack([_vector(row, weights).astype(np.float32) for row in counts])
+        centres = _spherical_k_means(vectors, centroids).astype(np.float32)
+        return pa.table({
+            "lang": group["lang"][:1], "centres": pa.array([centres.tobytes()], pa.binary()),
+            "nearest": pa.array([(vectors @ centres.T).max(axis=1).tolist()], pa.list_(pa.float64())),
+            "bands": pa.array([[_length_band(row) for row in counts]], pa.list_(pa.int32()))})
+
+    found = (samples.groupBy("lang")
+             .applyInArrow(cluster, "lang string, centres binary, nearest array<double>, bands array<int>").collect())
+    if not found:
+        return _NOTHING_LEARNED
+    found.sort(key=lambda row: row["lang"])
+    centres = [np.frombuffer(row["centres"], dtype=np.float32).reshape(-1, FEATURES) for row in found]
+    names = [row["lang"] for row, own in zip(found, centres) for _ in own]
+    nearest, bands = (np.concatenate([row[name] for row in found]) for name in ("nearest", "bands"))
     lowest = float(np.quantile(nearest, 0.001))
     floors = np.array([0.5 * min([lowest, *nearest[bands == band]]) if band >= bands.min() else 0.0 for band in range(32)])
-    return LanguageModel(weights, centres.astype(np.float32), names, floors)
+    return LanguageModel(weights, np.concatenate(centres), names, floors)
 
 
 def _spherical_k_means(vectors: np.ndarray, count: int, rounds: int = 15) -> np.ndarray:
