@@ -4,7 +4,8 @@ Every string of `LENGTH` bytes that starts somewhere earlier in the corpus is fo
 suffix array answers by sorting all suffixes. Here, suffixes are sorted only at anchors: each string of
 `LENGTH` bytes has one, the position of its smallest `GRAM`-gram, which is the same in all its occurrences.
 
-1. The strings around an anchor fall into the bucket of its gram.
+1. The strings around an anchor fall into the bucket of its gram. Repeats among the texts that a task reads together
+   are settled at once.
 2. Buckets are refined by the identifiers of the strings at later offsets: longer identifiers are made
    from two shorter ones, each used for all offsets. Anchors whose surroundings agree altogether are settled, the first
    of them being the original. So are anchors that are alone in their bucket.
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(29)
 _POSITION = np.uint64(2**24 - 1)
 _STARTS_AT_ONCE = 2**23
+_BYTES_AT_ONCE = 2**25
 
 
 def _refined(near: np.ndarray, later: np.ndarray, offset: int) -> np.ndarray:
@@ -76,6 +79,23 @@ def _regions(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[anchors[first]], around, first, last
 
 
+def _distinct_regions(ids: pa.Array, found: dict[int, tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """The regions of some rows, given in order of the corpus; those that repeat one of an earlier row are joined into runs.
+
+    So a passage that very many texts hold, or one text very often, reaches its bucket once for each call.
+    """
+    grams, around, first, last = (np.concatenate(parts) for parts in zip(*found.values()))
+    row = np.repeat(np.fromiter(found, dtype=np.int64), [len(parts[0]) for parts in found.values()])
+    repeats = np.ones(len(row), dtype=bool)
+    repeats[np.unique(around, return_index=True)[1]] = False
+    follows = np.concatenate(([False], repeats[1:] & repeats[:-1] & (row[1:] == row[:-1])))
+    starts, stops = np.flatnonzero(~follows), np.flatnonzero(~np.concatenate((follows[1:], [False])))
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(row[starts])), *(pa.array(values[starts].view(np.int64)) for values in (grams, around)),
+         pa.array(first[starts]), pa.array(last[stops]), pa.array(repeats[starts])],
+        ["id", "gram", "around", "first", "last", "repeats"])
+
+
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -91,17 +111,24 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                found = _regions(np.frombuffer(_bytes(batch.column(1)[row].as_py()), dtype=np.uint8))
-                ids = batch.column(0).take(pa.array(np.full(len(found[0]), row)))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(values.view(np.int64)) for values in found[:2]), *map(pa.array, found[2:])],
-                    ["id", "gram", "around", "first", "last"])
+            found, size = {}, 0
+            for row in pc.array_sort_indices(batch.column(0), null_placement="at_start").to_pylist():
+                data = _bytes(batch.column(1)[row].as_py())
+                found[row] = _regions(np.frombuffer(data, dtype=np.uint8))
+                size += len(data)
+                if size > _BYTES_AT_ONCE:
+                    yield _distinct_regions(batch.column(0), found)
+                    found, size = {}, 0
+            if found:
+                yield _distinct_regions(batch.column(0), found)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Mark originals whose bucket has other surroundings as open, and drop those without."""
         held = None  # the last original of a batch waits for the next one
         for batch in batches:
+            repeats = batch.column(5)
+            yield _settled(batch, repeats.to_numpy(zero_copy_only=False), np.zeros(batch.num_rows, dtype=bool))
+            batch = batch.filter(pc.invert(repeats))
             if not batch.num_rows:
                 continue
             batch = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
@@ -123,8 +150,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if held is not None:
             yield _settled(held, np.array([held_shares]), np.array([held_shares]))
 
-    schema = f"id {id_type}, gram long, around long, first long, last long"
-    settled = stored(rows.mapInArrow(cut, schema).repartition("gram").sortWithinPartitions("gram", "around", "id", "first")
+    schema = f"id {id_type}, gram long, around long, first long, last long, repeats boolean"
+    place = F.when(F.col("repeats"), F.xxhash64("id", "first")).otherwise(F.col("gram"))
+    settled = stored(rows.mapInArrow(cut, schema).repartition(place).sortWithinPartitions("gram", "around", "id", "first")
                      .mapInArrow(settle, f"id {id_type}, gram long, first long, last long, is_open boolean"), "anchors")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
