@@ -14,7 +14,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import logfields as lf
@@ -117,22 +117,32 @@ def accounts_keyed_by_postal_code(accounts: DataFrame) -> DataFrame:
     return key_by(accounts, "postal_code", "account")
 
 
+def _last_first() -> Column:
+    return F.concat(F.coalesce("last_name", F.lit("")), F.lit(","), F.coalesce("first_name", F.lit("")))
+
+
 def names_per_postal_code(accounts: DataFrame) -> DataFrame:
-    """Per postal code, 'last,first' of every account row (duplicates kept), ascending."""
-    name = F.concat(F.coalesce("last_name", F.lit("")), F.lit(","), F.coalesce("first_name", F.lit("")))
-    return sorted_list_per_key(accounts, ["postal_code"], name, "names")
+    """Per postal code, 'last,first' of every account row (duplicates kept), ascending.
+
+    A list must fit into one row; `name_counts_per_postal_code` has no such limit.
+    """
+    return sorted_list_per_key(accounts, ["postal_code"], _last_first(), "names")
+
+
+def name_counts_per_postal_code(accounts: DataFrame) -> DataFrame:
+    """Account rows per postal code and 'last,first' name, as rows."""
+    return accounts.groupBy("postal_code", _last_first().alias("name")).agg(F.count(F.lit(1)).alias("accounts"))
 
 
 def lowest_postal_codes(accounts: DataFrame, k: int = 5) -> DataFrame:
     """Names per postal code for the k lowest codes in string order.
 
     The k codes are chosen first (a top-k over distinct codes), so name lists
-    are built for those k codes only; the k-row code list is broadcast, its
-    size being bounded by k.
+    are built for those k codes only.
     """
     codes = accounts.where(F.col("postal_code").isNotNull()).select("postal_code").distinct()
     lowest = top_k(codes, [F.asc("postal_code")], k)
-    chosen = accounts.join(F.broadcast(lowest), "postal_code", "left_semi")
+    chosen = accounts.join(lowest, "postal_code", "left_semi")
     return names_per_postal_code(chosen).orderBy("postal_code")
 
 
@@ -222,6 +232,10 @@ def names_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return names_per_postal_code(read_table(spark, data_dir, ACCOUNTS_TABLE))
 
 
+def postal_code_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return name_counts_per_postal_code(read_table(spark, data_dir, ACCOUNTS_TABLE))
+
+
 def first_postal_codes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return lowest_postal_codes(read_table(spark, data_dir, ACCOUNTS_TABLE), k)
 
