@@ -39,8 +39,11 @@ def _words(rng, count, choices=40):
 def test_every_operator_takes_odd_rows_and_empty_tables(spark, odd_docs):
     items = spark.createDataFrame([(1, None), (2, ""), (None, "one"), (4, "one")], "item_id long, text string")
     labels = odd_docs.select("doc_id", F.lit(0).alias("toxic"))
-    for docs in (odd_docs, odd_docs.limit(0)):
+    missing = spark.createDataFrame([(None,) * 7] * 2, SCHEMA)
+    turns = F.lit(None).cast("array<struct<role:string,opens:boolean>>")
+    for docs in (odd_docs, odd_docs.limit(0), missing):
         n = docs.count()
+        assert format_transcripts(docs, fit_role_model(docs.withColumn("line_turns", turns))).count() == n
         assert near_duplicate_groups(docs).count() == n
         assert benchmark_overlap(docs, items).count() == n
         assert apply_host_rules(docs).count() == n
