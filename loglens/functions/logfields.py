@@ -83,6 +83,12 @@ def fields_from_parts(parts: str | Column) -> list[Column]:
     ]
 
 
+def referrer(value: str | Column = "value") -> Column:
+    """The text between the next two double quotes after the request; '' when there are none."""
+    rest = F.regexp_extract(_col(value), r"(?s)^.*?" + REQUEST_PATTERN + r"(.*)$", 5)
+    return F.regexp_extract(rest, r'^[^"]*"([^"]*)"', 1)
+
+
 def day_text(ts: str | Column) -> Column:
     """A timestamp's wall-clock date as yyyy/MM/dd."""
     return F.date_format(_col(ts), "yyyy/MM/dd")

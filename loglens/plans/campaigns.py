@@ -8,7 +8,7 @@ becomes NULL and the row is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.numbers import padded_int
@@ -61,6 +61,15 @@ def clicks_by_keyword(events: DataFrame) -> DataFrame:
     )
 
 
+def spend_to_date(events: DataFrame) -> DataFrame:
+    """Clicks and their cost per campaign and day, and the campaign's cost up to that day; undated events are left out."""
+    clicked = padded_int("action") == 1
+    days = events.where(F.col("day").isNotNull()).groupBy("campaign", "day").agg(
+        F.count_if(clicked).alias("clicks"),
+        F.coalesce(F.sum(F.when(clicked, padded_int("cpc"))), F.lit(0)).cast("bigint").alias("click_cost"))
+    return days.withColumn("cost_to_date", F.sum("click_cost").over(Window.partitionBy("campaign").orderBy("day")))
+
+
 # --- jobs --------------------------------------------------------------------
 
 def campaigns_scan_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +93,10 @@ def campaign_surf_keywords(spark: SparkSession, data_dir: str, pattern: str = "s
     return events_with_keyword(read_table(spark, data_dir, CAMPAIGNS_TABLE), pattern)
 
 
+def campaign_spend_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend_to_date(read_table(spark, data_dir, CAMPAIGNS_TABLE))
+
+
 def campaign_clicks_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks_by_keyword(read_table(spark, data_dir, CAMPAIGNS_TABLE))
 

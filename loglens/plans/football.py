@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.numbers import digits_to_long
@@ -83,6 +83,25 @@ def goals_per_team_season(matches: DataFrame) -> DataFrame:
             ))
 
 
+def league_table(matches: DataFrame, win_points: int = 3) -> DataFrame:
+    """Every season's final table: `win_points` for a win, one for a draw.
+
+    Repeated rows of a match count once, matches without a full result not at all. Equal points are decided by
+    goal difference, then goals scored, then name.
+    """
+    played = (matches.select("season", "home_team", "away_team", "home_goals", "away_goals", "match_id").distinct()
+              .withColumn("home_goals", digits_to_long("home_goals")).withColumn("away_goals", digits_to_long("away_goals"))
+              .dropna(subset=["season", "home_team", "away_team", "home_goals", "away_goals"]))
+    ahead = F.col("goals_for") - F.col("goals_against")
+    totals = sides(played).groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if(ahead > 0).alias("won"), F.count_if(ahead == 0).alias("drawn"),
+        F.count_if(ahead < 0).alias("lost"), F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"),
+    ).withColumn("points", F.col("won") * win_points + F.col("drawn"))
+    ranking = Window.partitionBy("season").orderBy(F.desc("points"), ahead.desc(), F.desc("goals_for"), "team")
+    return totals.select("season", F.row_number().over(ranking).alias("position"), "team", "played", "won", "drawn", "lost",
+                         "goals_for", "goals_against", "points")
+
+
 def summary_per_season(matches: DataFrame) -> DataFrame:
     """Matches, distinct teams and goals per season, from one pass over the sides."""
     return (sides(matches).groupBy("season").agg(
@@ -117,6 +136,10 @@ def team_season_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals_per_team_season(read_table(spark, data_dir, MATCHES_TABLE))
 
 
+def season_league_table(spark: SparkSession, data_dir: str, win_points: int = 3) -> DataFrame:
+    return league_table(read_table(spark, data_dir, MATCHES_TABLE), win_points)
+
+
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_per_season(read_table(spark, data_dir, MATCHES_TABLE))
 
