@@ -192,3 +192,20 @@ SEASON_SUMMARY_SQL = _SIDES + f"""
 SELECT season, CAST(count_if(is_home) AS BIGINT) AS matches, count(DISTINCT team) AS teams,
        CAST(coalesce(sum({_GOALS.format(c="goals_for")}), 0) AS BIGINT) AS goals
 FROM sides GROUP BY season ORDER BY season ASC NULLS LAST"""
+
+LEAGUE_TABLE_SQL = """
+WITH played AS (
+  SELECT DISTINCT match_id, season, home_team, away_team, TRY_CAST(home_goals AS BIGINT) AS h, TRY_CAST(away_goals AS BIGINT) AS a
+  FROM matches
+  WHERE season IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
+    AND regexp_full_match(home_goals, '[0-9]+') AND regexp_full_match(away_goals, '[0-9]+')
+), sides AS (
+  SELECT season, home_team AS team, h AS f, a AS g FROM played UNION ALL SELECT season, away_team, a, h FROM played
+), totals AS (
+  SELECT season, team, count(*) AS played, count_if(f > g)::BIGINT AS won, count_if(f = g)::BIGINT AS drawn,
+         count_if(f < g)::BIGINT AS lost, sum(f)::BIGINT AS goals_for, sum(g)::BIGINT AS goals_against
+  FROM sides GROUP BY season, team)
+SELECT season, (row_number() OVER (PARTITION BY season ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC,
+                                   goals_for DESC, team))::INTEGER AS position,
+       team, played, won, drawn, lost, goals_for, goals_against, 3 * won + drawn AS points
+FROM totals"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import logfields as lf
-from loglens.plans.access_log import parse_log
+from loglens.plans.access_log import PARSED_LOG_SQL, parse_log
 from loglens.plans.visitors import WEB_TABLE, user_id
 from loglens.session import use_log_clock
 from loglens.sources.files import read_table
@@ -86,3 +86,21 @@ def web_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_broken_links(spark: SparkSession, data_dir: str, status: int = 404) -> DataFrame:
     return broken_links(_web_lines(spark, data_dir), status)
+
+
+# --- the visits stated in SQL (DuckDB dialect), over the raw `web_lines` table ------------
+
+WEB_SESSIONS_SQL = PARSED_LOG_SQL.replace("FROM access_lines", "FROM web_lines") + """
+, visits AS (
+  SELECT string_split(rtrim(value, ' '), ' ')[3] AS user_id, datetime, line_id, endpoint FROM log WHERE datetime IS NOT NULL
+), marked AS (
+  SELECT *, CASE WHEN datetime - lag(datetime) OVER by_user <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM visits WHERE user_id <> '-'
+  WINDOW by_user AS (PARTITION BY user_id ORDER BY datetime, line_id NULLS FIRST, endpoint)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY datetime, line_id NULLS FIRST, endpoint ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked)
+SELECT user_id, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS requests,
+       first(endpoint ORDER BY datetime, line_id NULLS FIRST, endpoint) AS entry_page,
+       last(endpoint ORDER BY datetime, line_id NULLS FIRST, endpoint) AS exit_page
+FROM numbered GROUP BY user_id, session"""
