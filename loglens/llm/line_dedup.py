@@ -25,6 +25,7 @@ from loglens.llm.tables import stored
 
 MIN_WORDS = 8
 _BLANKS = r"[\x20\x09-\x0D]+"
+_BLOCK = 64
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -114,29 +115,40 @@ def _near_repeats(candidates: DataFrame, min_words: int) -> DataFrame:
 def _neighbourhood() -> Column:
     """A key for the whole line and two for each word left out of the half that may differ.
 
-    The key covers the pairs of neighbouring words, as a sum and an exclusive or, so that
-    leaving out a word changes three of them, whatever the length of the line.
+    A line's key is the exclusive or of its words' hashes, each taken with the place of the word, so lines agree
+    only in the same words in the same order. Words behind the one left out count one place further left.
     """
-    return F.expr("""
-        transform(array(named_struct('w', words, 'n', size(words),
-                                     'pairs', transform(concat(array(0L), words), (x, i) -> xxhash64(x, get(words, i))))),
+    return F.expr(f"""
+        transform(array(named_struct('n', size(words), 'here', transform(words, (x, i) -> xxhash64(x, i)),
+                                     'left', transform(words, (x, i) -> xxhash64(x, i - 1)))),
           s -> transform(array(named_struct(
-                   'sum', aggregate(s.pairs, 0L, (t, x) -> t + shiftrightunsigned(x, 24)),
-                   'xor', aggregate(s.pairs, 0L, (t, x) -> t ^ x))),
+                   'here', {_xor("s.here")}, 'left', {_xor("s.left")},
+                   'before', {_xor_before("zip_with(s.here, s.left, (x, y) -> x ^ y)")})),
             t -> concat(
-              array(named_struct('key', xxhash64(t.sum, t.xor, s.n), 'kind', 'whole')),
+              array(named_struct('key', xxhash64(t.here, s.n), 'kind', 'whole')),
               flatten(transform(filter(sequence(0, s.n - 1), i -> starts_alike AND i >= int((s.n - 2) div 2)
                                        OR ends_alike AND i < s.n - int((s.n - 2) div 2)), i ->
-                transform(array(xxhash64(if(i = 0, 0L, get(s.w, i - 1)), get(s.w, i + 1))), joined ->
-                  transform(array(named_struct(
-                      'sum', t.sum - shiftrightunsigned(get(s.pairs, i), 24) - shiftrightunsigned(get(s.pairs, i + 1), 24)
-                             + shiftrightunsigned(joined, 24),
-                      'xor', t.xor ^ get(s.pairs, i) ^ get(s.pairs, i + 1) ^ joined)), v ->
-                    array(named_struct('key', xxhash64(v.sum, v.xor, s.n - 1), 'kind', 'longer'),
-                          named_struct('key', xxhash64(v.sum, v.xor, s.n, i), 'kind', 'equal')))[0])[0])))
+                array(named_struct('key', xxhash64(t.left ^ get(s.left, i) ^ get(t.before, i), s.n - 1), 'kind', 'longer'),
+                      named_struct('key', xxhash64(t.here ^ get(s.here, i), s.n, i), 'kind', 'equal')))))
           )[0])[0]""")
 
 
+def _xor(values: str) -> str:
+    return f"aggregate({values}, 0L, (sum, x) -> sum ^ x)"
+
+
+def _xor_before(values: str) -> str:
+    """For each place, the exclusive or of the values before it; in blocks, as adding to an array copies it."""
+    def running(part: str, start: str) -> str:
+        return (f"aggregate({part}, named_struct('sum', {start}, 'list', cast(array() AS array<bigint>)), "
+                "(run, x) -> named_struct('sum', run.sum ^ x, 'list', concat(run.list, array(run.sum))), run -> run.list)")
+
+    return f"""transform(array(transform(array({values}), v ->
+        transform(sequence(0, (size(v) - 1) div {_BLOCK}), b -> slice(v, int(b * {_BLOCK} + 1), {_BLOCK})))[0]), blocks ->
+          flatten(zip_with(blocks, {running(f"transform(blocks, block -> {_xor('block')})", "0L")},
+                           (block, start) -> {running("block", "start")})))[0]"""
+
+
 def _within_one_edit(a: Column, b: Column) -> Column:
     longer, shorter = F.when(F.size(a) >= F.size(b), a).otherwise(b), F.when(F.size(a) >= F.size(b), b).otherwise(a)
     differs = F.array_position(F.zip_with(longer, shorter, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")

@@ -123,6 +123,25 @@ def test_repeated_lines(spark):
     assert kept == {0: texts[0], 4: texts[4], 5: texts[5], 6: texts[6]}
 
 
+def _one_edit_apart(a, b):
+    """Whether two word lists are equal or differ in one added, missing or different word."""
+    short, long = sorted((a, b), key=len)
+    return a == b or any(long[:i] + long[i + 1:] == (short if len(short) < len(long) else short[:i] + short[i + 1:]) for i in range(len(long)))
+
+
+def test_repeated_lines_of_few_distinct_words_match_brute_force(spark):
+    rng = random.Random(12)
+    texts = ["| b | a | d | e |", "| b | a | c | 9 |", "| a | b | c | 8 |", "| a | b | c | 7 |"]
+    texts += [" ".join(rng.choice("abc") for _ in range(rng.randrange(7, 12))) for _ in range(250)]
+    texts += [" ".join(words) for n in (63, 64, 65, 130) for words in [[rng.choice("ab") for _ in range(n)]]
+              for words in (words, words[:n - 2] + words[n - 1:], words[:1] + words[2:], words[:n // 2] + ["x"] + words[n // 2 + 1:])]
+    lines = [text.split() for text in texts]
+    expected = {i for i, line in enumerate(lines) if any(
+        line == other or min(len(line), len(other)) >= 8 and _one_edit_apart(line, other) for other in lines[:i])}
+    assert 3 in expected and 2 not in expected
+    assert {row["doc_id"] for row in repeated_lines(_docs(spark, texts)).collect()} == expected
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(3)
     passages = ["".join(rng.choice("abé") for _ in range(n)) for n in (99, 100, 101, 180, 400)]
