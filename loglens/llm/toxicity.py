@@ -28,25 +28,31 @@ MAX_CANDIDATES = 20_000
 MIN_TEXTS = 7
 _WORD = re.compile(r"[^\W\d_]+")
 _STEMS = (4, 5, 6)
+_SHORT = 6  # terms with fewer letters have many innocent neighbours
 _CONTEXT = 60
 _OPENING, _CLOSING = "\"“„«‘", "\"”“»’"
 #: Chance that a hit is toxic before any was seen, by whether it is misspelled and whether it is quoted.
 _PRIOR = {(False, False): 0.95, (True, False): 0.75, (False, True): 0.35, (True, True): 0.25}
 
 
-def allowed_edits(term: str) -> int:
-    """Misspellings accepted of a term: short words have too many innocent neighbours."""
-    return 0 if len(term) < 6 else 1 if len(term) < 11 else 2
+def allowed_edits(term: str, shortest: int = _SHORT) -> int:
+    """Misspellings accepted of a term; none if it has fewer than `shortest` letters."""
+    return 0 if len(term) < shortest else 1 if len(term) < 11 else 2
 
 
 class LexiconAutomaton:
     """All words within the allowed edits of a term; a final `*` makes a term stand for all words that begin so.
 
+    Terms of four and five letters take an edit only if `clean_words` are given, the innocent words next to them,
+    which then count as no misspelling of these terms.
+
     A state is the set of trie nodes that the letters so far can lead to, with the edits spent.
     States and their transitions are worked out when first needed and kept.
     """
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], clean_words: frozenset[str] | None = None):
+        self._clean_words = clean_words or frozenset()
+        self._shortest = _SHORT if clean_words is None else 4
         self.stems = {term[:-1] for term in terms if term.endswith("*")}
         self._children: list[dict[str, int]] = [{}]
         self._term: list[str | None] = [None]
@@ -61,7 +67,7 @@ class LexiconAutomaton:
         self._start = self._state({0: 0})
 
     def _add(self, term: str) -> None:
-        node, edits = 0, allowed_edits(term)
+        node, edits = 0, allowed_edits(term, self._shortest)
         self._edits[0] = max(self._edits[0], edits)
         for letter in term:
             if letter not in self._children[node]:
@@ -116,7 +122,8 @@ class LexiconAutomaton:
             if state < 0:
                 return None
         found = [(spent, self._term[node]) for node, spent in self._states[state]
-                 if self._term[node] and spent <= allowed_edits(self._term[node])]
+                 if self._term[node] and spent <= allowed_edits(self._term[node], self._shortest)
+                 and not (spent and len(self._term[node]) < _SHORT and word in self._clean_words)]
         return (min(found)[1], min(found)[0] > 0) if found else None
 
 
@@ -140,18 +147,22 @@ def _terms(text: str) -> set[str]:
 
 
 class ToxicityModel:
-    """The lexicon and the weight of each kind of hit."""
+    """The lexicon, the weight of each kind of hit, and the innocent words next to short terms."""
 
-    def __init__(self, terms: list[str], weights: dict[tuple[str, bool, bool], float]):
-        self.terms, self.weights = terms, weights
+    def __init__(self, terms: list[str], weights: dict[tuple[str, bool, bool], float], clean_words: frozenset[str] = frozenset()):
+        self.terms, self.weights, self.clean_words = terms, weights, clean_words
         self._lexicon: LexiconAutomaton | None = None
 
     def __getstate__(self):
-        return {"terms": self.terms, "weights": self.weights, "_lexicon": None}
+        return self.__dict__ | {"_lexicon": None}
+
+    @property
+    def lexicon(self) -> LexiconAutomaton:
+        self._lexicon = self._lexicon or LexiconAutomaton(self.terms, self.clean_words)
+        return self._lexicon
 
     def hits(self, text: str | None) -> set[tuple[str, bool, bool]]:
-        self._lexicon = self._lexicon or LexiconAutomaton(self.terms)
-        return find_hits(text, self._lexicon)
+        return find_hits(text, self.lexicon)
 
     def score(self, text: str | None) -> float:
         """The chance that at least one hit is meant, taking hits as independent."""
@@ -252,9 +263,25 @@ def _pick_terms(texts: list[set[str]]) -> list[str]:
     return picked
 
 
-def _weigh(sample: DataFrame, terms: list[str], sizes: dict[int, int]) -> ToxicityModel:
+def _clean_neighbours(sample: DataFrame, terms: list[str]) -> dict[str, int]:
+    """The words of clean texts that are one edit from a short term, with the number of these texts."""
     model = ToxicityModel(terms, {})
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [word for text in batch.column(0).to_pylist() for word in set(_WORD.findall(text.lower()))
+                     if (hit := model.lexicon.find(word)) and hit[1] and len(hit[0]) < _SHORT]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], ["word"])
+
+    found = sample.where("toxic = 0").select("text").mapInArrow(find, "word string").groupBy("word").count()
+    return {row["word"]: row["count"] for row in found.collect()}
+
+
+def _weigh(sample: DataFrame, terms: list[str], sizes: dict[int, int]) -> ToxicityModel:
+    neighbours = _clean_neighbours(sample, terms)
+    # Words of a single clean text count against misspellings here: they tell how often an unknown innocent word turns up.
+    model = ToxicityModel(terms, {}, frozenset(word for word, texts in neighbours.items() if texts > 1))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hits = ["\n".join(f"{term} {int(wrong)} {int(quoted)}" for term, wrong, quoted in sorted(model.hits(text)))
@@ -271,7 +298,8 @@ def _weigh(sample: DataFrame, terms: list[str], sizes: dict[int, int]) -> Toxici
     # One clean text of the sample stands for so many, measured in toxic ones.
     scale = (sizes.get(0, 0) / max(1, drawn[0])) / max(1e-9, sizes.get(1, 0) / max(1, drawn[1]))
     return ToxicityModel(terms, {
-        hit: (seen[1][hit] + 2 * _PRIOR[hit[1:]]) / (seen[1][hit] + scale * seen[0][hit] + 2) for hit in seen[0] | seen[1]})
+        hit: (seen[1][hit] + 2 * _PRIOR[hit[1:]]) / (seen[1][hit] + scale * seen[0][hit] + 2) for hit in seen[0] | seen[1]},
+        frozenset(neighbours))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

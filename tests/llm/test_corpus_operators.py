@@ -208,6 +208,14 @@ def test_toxic_texts_score_higher_and_quotes_count_less(spark):
     assert plain > 0.9 and misspelled >= 0.5 and quoted < plain and clean == 0
 
 
+def test_misspelled_short_terms_count_unless_clean_texts_have_the_word(spark):
+    rng = random.Random(13)
+    texts = [" ".join(_words(rng, 20, 300) + (["zorgu"] if i % 2 else ["zorga"] if i % 10 == 0 else [])) for i in range(200)]
+    docs = _docs(spark, texts)
+    model = fit_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert model.score("you zorrgu") >= 0.5 and model.score("you zorga") == 0
+
+
 def test_changed_license_notices_are_found(spark):
     texts = ["x y. licensed under the apache license -- version 2.0! z", "Released under the good MIT License", "the license"]
     rows = scan_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
