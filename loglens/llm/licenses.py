@@ -3,14 +3,16 @@
 1. License templates are fingerprinted: of every three neighbouring 3-word runs, the one with the
    smallest hash goes into an inverted index. A text that shares five consecutive words
    with a template shares at least one fingerprint. Of one-line notices, every run is taken.
-2. Each text is looked up in the index, run by run. Hits of one template on about the same
-   diagonal are one candidate place.
+2. Each text is looked up in the index, run by run. A hit outside the notices found so far is a
+   candidate place, on its diagonal.
 3. There, template and text are aligned word by word within a band around the
-   diagonal, which allows for missing, added and changed words.
+   diagonal, which allows for missing, added and changed words. What lies outside
+   the notice found is aligned again, so that notices side by side are all reported.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -85,31 +87,45 @@ class LicenseIndex:
         if not len(runs) or not len(self._hashes):
             return []
         slots = np.minimum(np.searchsorted(self._hashes, runs), len(self._hashes) - 1)
-        diagonals = defaultdict(set)
+        hits = defaultdict(list)
         for position in np.flatnonzero(self._hashes[slots] == runs):
             for name, offset in self._places[int(runs[position])]:
-                diagonals[name].add(int(position) - offset)
-        found = []
-        for name, shifts in diagonals.items():
-            last = None
-            for shift in sorted(shifts):
-                if last is not None and shift - last <= BAND:
-                    continue  # inside the band of the place before
-                last = shift
-                matched, first, end = _align(self.templates[name], words, shift)
-                if matched >= min_coverage * len(self.templates[name]):
-                    found.append((first, end, name, matched))
-        return _with_offsets(text, data, sorted(set(found)), self.templates) if found else []
-
-
-def _align(template: list[bytes], words: list[bytes], shift: int) -> tuple[int, int, int]:
-    """The most template words found in order in the text near a diagonal, and the first and last text word of them."""
+                hits[name].append((int(position), int(position) - offset))
+        found = [(first, last, name, matched) for name, places in hits.items()
+                 for first, last, matched in _notices(self.templates[name], words, places, min_coverage)]
+        return _with_offsets(text, data, sorted(found), self.templates) if found else []
+
+
+def _notices(template: list[bytes], words: list[bytes], hits: list[tuple[int, int]], min_coverage: float) -> list[tuple[int, int, int]]:
+    """First and last text word and matched words of each notice, none overlapping another.
+
+    A hit, a text position and its diagonal, is aligned between the notices found so far, until it lies in one or none is left.
+    """
+    found: list[tuple[int, int, int]] = []
+    tried = set()
+    for position, shift in hits:
+        while True:
+            after = bisect_right(found, (position, len(words), 0))
+            start = found[after - 1][1] + 1 if after else 0
+            end = found[after][0] if after < len(found) else len(words)
+            if position + RUN <= start or (shift, start, end) in tried:
+                break
+            tried.add((shift, start, end))
+            matched, first, last = _align(template, words, shift, start, end)
+            if not matched or matched < min_coverage * len(template):
+                break
+            found.insert(bisect_right(found, (first, last, matched)), (first, last, matched))
+    return found
+
+
+def _align(template: list[bytes], words: list[bytes], shift: int, start: int, end: int) -> tuple[int, int, int]:
+    """The most template words found in order in a part of the text near a diagonal, and the first and last text word of them."""
     nothing = (0, -1)
     above: dict[int, tuple[int, int]] = {}
     best = (0, -1, -1)
     for i, word in enumerate(template):
         row: dict[int, tuple[int, int]] = {}
-        for j in range(max(0, i + shift - BAND), min(len(words), i + shift + BAND + 1)):
+        for j in range(max(start, i + shift - BAND), min(end, i + shift + BAND + 1)):
             cell = max(above.get(j, nothing), row.get(j - 1, nothing))
             if words[j] == word:
                 matched, first = above.get(j - 1, nothing)

@@ -225,6 +225,12 @@ def test_changed_license_notices_are_found(spark):
     assert [row["licenses"][0]["license"] if row["licenses"] else None for row in rows[1:]] == ["MIT", None]
 
 
+def test_license_notices_side_by_side_are_all_found(spark):
+    notice = "Released under the MIT License"
+    rows = scan_licenses(_docs(spark, [f"{notice}. {notice}. {notice}"])).collect()
+    assert [(found["start"], found["end"]) for found in rows[0]["licenses"]] == [(0, 30), (32, 62), (64, 94)]
+
+
 def test_roles_are_recovered_where_a_marker_is_missing(spark):
     rng = random.Random(7)
     rows = []
