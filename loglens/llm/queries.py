@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.decontaminate import benchmark_overlap
+from loglens.llm.fill_in_middle import fill_in_middle, restore_documents
 from loglens.llm.host_rules import apply_host_rules
 from loglens.llm.language import fit_language_model, identify_language
 from loglens.llm.licenses import scan_licenses
 from loglens.llm.line_dedup import repeated_lines
+from loglens.llm.line_quality import fit_quality_model, score_quality
 from loglens.llm.mixture import mix_sources
 from loglens.llm.near_dedup import near_duplicate_groups
 from loglens.llm.passages import remove_repeated_passages
@@ -76,3 +78,17 @@ def repeated_passage_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                           F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with checksums of the result and of the text restored from it."""
+    restored = restore_documents(fill_in_middle(read_table(spark, data_dir, "documents")))
+    return restored.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(_fold(4) != 2))
+    return score_quality(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                                             (F.col("score") >= 0.7).cast("int").alias("predicted"))
