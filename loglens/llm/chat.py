@@ -27,24 +27,42 @@ _MARKER = re.compile(
     + r")\s*(?:[*|\])>]{0,3}\s*[:>]\s*[*]{0,2}|[*|\])>]{1,3}|$)\s*", re.IGNORECASE)
 _SIZES = (4, 2, 8, 2)  # values of each feature: marker, empty line before, length, question
 _STATES = 2 * len(ROLES)  # 2 * role + (0: opens a turn, 1: goes on)
+#: Shares left for what the counted transcripts may not show: a line within a turn that looks like a marker,
+#: empty lines within turns or none between them, and lines of any length.
+_UNSEEN = ((0, slice(1, None, 2), 0.02), (1, slice(0, None, 2), 0.1), (1, slice(1, None, 2), 0.01), (2, slice(None), 0.1))
 
 
-def _features(text: str) -> tuple[list[str], np.ndarray, list[int]]:
-    """Lines that are not blank, without their markers; their features; their numbers in the text."""
-    lines, rows, numbers, empty = [], [], [], 0
-    for number, line in enumerate(text.split("\n")):
+def _markers(lines: list[str]) -> list[tuple[int, int]]:
+    """For every line: 1 + the role of its speaker marker and where its text begins, or (0, 0).
+
+    A transcript names a role in one form. Of several forms, such as "User:" and "Question:", the one that stands most often
+    at the start of a paragraph counts, the earliest of equals; the others are text.
+    """
+    found = [_MARKER.match(line) for line in lines]
+    forms: dict[str, dict[str, int]] = {role: {} for role in ROLES}
+    for number, marker in enumerate(found):
+        if marker:
+            seen = forms[marker.lastgroup]
+            form = marker.group().strip().lower()
+            seen[form] = seen.get(form, 0) + (1 if number and lines[number - 1].strip() else 1000)
+    own = {role: max(seen, key=seen.get) for role, seen in forms.items() if seen}
+    return [(1 + ROLES.index(marker.lastgroup), marker.end()) if marker and marker.group().strip().lower() == own[marker.lastgroup] else (0, 0)
+            for marker in found]
+
+
+def _features(lines: list[str], markers: list[tuple[int, int]]) -> tuple[np.ndarray, list[int]]:
+    """The features of the lines that are not blank, and their numbers."""
+    rows, numbers, empty = [], [], 0
+    for number, (line, (kind, start)) in enumerate(zip(lines, markers)):
         if not line.strip():
             empty = 1
             continue
-        marker = _MARKER.match(line)
-        body = line[marker.end():] if marker else line
-        kind = 1 + ROLES.index(marker.lastgroup) if marker else 0
-        rows.append((kind, empty, min(len(body).bit_length(), 10) // 2 if len(body) < 256 else min(len(body).bit_length() - 4, 7),
-                     int(body.rstrip().endswith("?"))))
-        lines.append(body)
+        size = len(line) - start
+        rows.append((kind, empty, min(size.bit_length(), 10) // 2 if size < 256 else min(size.bit_length() - 4, 7),
+                     int(line[start:].rstrip().endswith("?"))))
         numbers.append(number)
         empty = 0
-    return lines, np.array(rows, dtype=np.int64).reshape(-1, len(_SIZES)), numbers
+    return np.array(rows, dtype=np.int64).reshape(-1, len(_SIZES)), numbers
 
 
 class RoleModel:
@@ -54,6 +72,9 @@ class RoleModel:
         self.first, self.following, self.features = (
             np.log(first / first.sum()), np.log(following / following.sum(axis=1, keepdims=True)),
             [np.log(table / table.sum(axis=1, keepdims=True)) for table in features])
+        for table, states, share in _UNSEEN:
+            chances = np.exp(self.features[table][states])
+            self.features[table][states] = np.log((1 - share) * chances + share / chances.shape[1])
 
     def states(self, rows: np.ndarray) -> np.ndarray:
         """The most likely state of every line."""
@@ -81,7 +102,8 @@ def fit_role_model(transcripts: DataFrame, text_col: str = "text", turns_col: st
         totals: dict[tuple[str, int, int], int] = {}
         for batch in batches:
             for text, turns in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                _, rows, numbers = _features(text)
+                lines = text.split("\n")
+                rows, numbers = _features(lines, _markers(lines))
                 before = None
                 for features, number in zip(rows.tolist(), numbers):
                     turn = turns[number] if number < len(turns) else None
@@ -115,15 +137,24 @@ def fit_role_model(transcripts: DataFrame, text_col: str = "text", turns_col: st
 
 
 def parse_turns(text: str | None, model: RoleModel) -> list[dict[str, str]]:
-    """The turns of one transcript as role and text, with markers and blank lines removed."""
-    lines, rows, _ = _features(text or "")
+    """The turns of one transcript as role and text.
+
+    Only the marker that opens a turn and the empty lines between turns are left out; all other text stays as it is.
+    """
+    lines = (text or "").split("\n")
+    markers = _markers(lines)
+    rows, numbers = _features(lines, markers)
     turns: list[dict] = []
-    for line, state in zip(lines, model.states(rows) if len(rows) else ()):
-        role = ROLES[state // 2]
-        if state % 2 == 0 or not turns or turns[-1]["role"] != role:
-            turns.append({"role": role, "text": []})
-        turns[-1]["text"].append(line)
-    return [{"role": turn["role"], "text": "\n".join(line for line in turn["text"] if line)} for turn in turns]
+    for number, state in zip(numbers, model.states(rows).tolist() if len(rows) else ()):
+        role, (kind, start) = state // 2, markers[number]
+        if state % 2 == 0 or not turns or turns[-1]["role"] != ROLES[role]:
+            cut = start if kind == 1 + role else 0
+            turns.append({"role": ROLES[role], "text": [lines[number][cut:]] if lines[number][cut:].strip() else []})
+        else:
+            between = lines[last + 1:number] if turns[-1]["text"] else []
+            turns[-1]["text"] += [*between, lines[number]]
+        last = number
+    return [{"role": turn["role"], "text": "\n".join(turn["text"])} for turn in turns]
 
 
 def format_transcripts(transcripts: DataFrame, model: RoleModel, text_col: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = 10
+MAX_BROADCAST_ROWS = 500_000
 GRAM = 4
 _REACH = SPAN - GRAM
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -36,16 +37,7 @@ def benchmark_overlap(
     The items are joined by hash: Spark sends them to every task if they are under its
     broadcast threshold and shuffles both sides otherwise.
     """
-    rows = docs.select(F.col(id_col).alias("id"), _word_hashes(F.col(text_col)).alias("words"))
-    items = (benchmark.select(F.col(item_col).cast("string").alias("item"), _word_hashes(F.col(item_text_col)).alias("words"))
-             .where("size(words) > 0"))
-
-    hits = _long_hits(rows, items.where(F.size("words") >= SPAN))
-    short = items.where(F.size("words") < SPAN)
-    lengths = [row[0] for row in short.select(F.size("words")).distinct().collect()]  # 9 values at most
-    if lengths:
-        hits = hits.unionByName(_short_hits(rows, short, sorted(lengths)))
-
+    hits = _hits(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark, item_col, item_text_col)
     positions = F.array_distinct(F.flatten(F.transform(
         "runs", lambda run: F.sequence(run["start"], run["start"] + run["length"] - 1))))
     found = (hits.groupBy(F.col("id").alias("__id"))
@@ -60,10 +52,27 @@ def benchmark_overlap(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that share no passage with the benchmark; columns as given."""
-    bad = benchmark_overlap(docs, benchmark, id_col, text_col).where("contaminated").select(
-        F.col(id_col).alias("__id")).distinct()
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("__id")), "left_anti")
+    """The documents that share no passage with the benchmark; columns as given.
+
+    Every text is judged on its own, also if it shares its id with another or has none; equal rows stay or go together.
+    The rows to drop are counted first: few of them go to every task, so that no text is moved, many are joined by shuffling.
+    """
+    keyed = docs.withColumn("__row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    rows = keyed.select(F.col("__row").alias("id"), F.col(text_col).alias("text"))
+    bad = _hits(rows, benchmark, "item_id", "text").select(F.col("id").alias("__row")).distinct().checkpoint()
+    few = bad.count() <= MAX_BROADCAST_ROWS
+    return keyed.join(F.broadcast(bad) if few else bad, "__row", "left_anti").select(docs.columns)
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
+    """(id, item, start, length) of the runs of words in documents (id, text) that also stand in items."""
+    rows = docs.select("id", _word_hashes(F.col("text")).alias("words"))
+    items = (benchmark.select(F.col(item_col).cast("string").alias("item"), _word_hashes(F.col(item_text_col)).alias("words"))
+             .where("size(words) > 0"))
+    hits = _long_hits(rows, items.where(F.size("words") >= SPAN))
+    short = items.where(F.size("words") < SPAN)
+    lengths = [row[0] for row in short.select(F.size("words")).distinct().collect()]  # 9 values at most
+    return hits.unionByName(_short_hits(rows, short, sorted(lengths))) if lengths else hits
 
 
 def _word_hashes(text: Column) -> Column:

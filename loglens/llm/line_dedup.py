@@ -18,7 +18,7 @@ that share a half with another line are expanded, which loses no pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import stored
@@ -35,34 +35,47 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     words, or if a line before it differs from it in one added, missing or
     different word and both have at least `min_words` words. Every line is judged against
     the input, not against what is left of it. Blank lines stay, null texts have
-    no lines, and rows with a null id or a repeated id keep their order by id.
+    no lines. Texts that share an id, or have none, are told apart and ordered by their hash;
+    rows that are equal in both are taken for one.
     """
-    lines = stored(_lines(docs, id_col, text_col), "lines")
+    return _repeats(docs, id_col, text_col, min_words).select(F.col("id.id").alias(id_col), "line_no")
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
+def _repeats(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    rows = docs.select(_row_key(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+    lines = stored(_lines(rows), "lines")
     firsts = stored(lines.groupBy("line").agg(
         F.min(F.struct("id", "line_no")).alias("first"), F.first("n_words").alias("n_words"),
         F.first("halves").alias("halves")), "first-lines")
     exact = (lines.join(firsts.select("line", "first"), "line")
-             .where("NOT (id <=> first.id AND line_no = first.line_no)").select("id", "line_no"))
+             .where("NOT (id = first.id AND line_no = first.line_no)").select("id", "line_no"))
 
     halves = firsts.where(F.col("n_words") >= min_words).select("first", F.posexplode("halves").alias("which", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     candidates = (halves.join(shared, "half", "left_semi").groupBy("first")
                   .agg(F.bool_or(F.col("which") % 2 == 0).alias("starts_alike"), F.bool_or(F.col("which") % 2 == 1).alias("ends_alike")))
-    near = _near_repeats(_candidate_words(docs, candidates, id_col, text_col).checkpoint(), min_words)
-    return exact.unionByName(near).distinct().withColumnRenamed("id", id_col)
+    near = _near_repeats(_candidate_words(rows, candidates).checkpoint(), min_words)
+    return exact.unionByName(near).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without their repeated lines; columns as given.
 
-    A document that loses all lines that have a word is dropped, one that had none stays as it is.
+    A document that loses all lines that have a word is dropped, one that had none stays as it is. Of rows that are
+    equal in id and text one stays. An empty table gives an empty result.
     """
-    dropped = (repeated_lines(docs, id_col, text_col, **options)
-               .groupBy(F.col(id_col).alias("__id")).agg(F.collect_set("line_no").alias("__dropped")))
+    dropped = (_repeats(docs, id_col, text_col, min_words)
+               .groupBy(F.col("id").alias("__id")).agg(F.collect_set("line_no").alias("__dropped")))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__dropped", i)), "\n")
     changed = F.when(F.col("__dropped").isNull(), F.col(text_col)).otherwise(kept)
-    return (docs.join(dropped, F.col(id_col).eqNullSafe(F.col("__id")), "left")
-            .withColumn(text_col, changed)
+    # The join has brought equal rows together, so that numbering them moves nothing.
+    copy = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    return (docs.withColumn("__row", _row_key(id_col, text_col)).join(dropped, F.col("__row") == F.col("__id"), "left")
+            .withColumn("__copy", copy).where("__copy = 1").withColumn(text_col, changed)
             .where(F.col("__dropped").isNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]"))
             .select(docs.columns))
 
@@ -71,9 +84,9 @@ def _spaced(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), _BLANKS, " "))
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _lines(rows: DataFrame) -> DataFrame:
     """(id, line_no, line hash, n_words, halves) of every line that has a word."""
-    exploded = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "value"))
+    exploded = (rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "value"))
                 .select("id", "line_no", _spaced(F.col("value")).alias("value")).where("value <> ''")
                 .withColumn("n", F.length("value") - F.length(F.replace("value", F.lit(" "))) + 1))
     # Both lines of a pair have the halves of the shorter one, which has n or n - 1 words.
@@ -83,12 +96,11 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                            F.expr(f"array({', '.join(halves)})").alias("halves"))
 
 
-def _candidate_words(docs: DataFrame, candidates: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _candidate_words(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidate lines with their words as hashes, and which half they share with another line."""
     wanted = (candidates.groupBy(F.col("first.id").alias("__id"))
               .agg(F.collect_set(F.struct("first.line_no", "starts_alike", "ends_alike")).alias("__lines")))
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        wanted, F.col("id").eqNullSafe(F.col("__id")))
+    found = rows.join(wanted, F.col("id") == F.col("__id"))
     picked = found.select("id", F.split("text", "\n").alias("all"), F.explode("__lines").alias("line"))
     return (picked.select("id", "line.*", _spaced(F.get("all", F.col("line.line_no"))).alias("value"))
             .where("value <> ''")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 50_000
 MAX_EPOCHS = 3
+MAX_BROADCAST_SOURCES = 100_000
 _KEY_SPACE = 2**62
 
 
@@ -62,13 +63,16 @@ def mix_sources(
     of its own. Rows that share an id have the same key and share a cut in
     proportion to their sizes. Columns of docs that have one of the four names
     are replaced. An empty table gives an empty result.
+
+    The cuts have one row per source. They go to every task, so that no text is moved, unless there are more than
+    MAX_BROADCAST_SOURCES; then both sides are shuffled by source and Spark splits large ones.
     """
     keyed = docs.select(
         "*", text_size(F.col(text_col)).alias("__size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 2).alias("__key"))
     rows = keyed.select(F.col(source_col).alias("source"), F.col("__size").alias("size"),
                         F.col("__key").alias("key")).checkpoint()
-    cuts = _cuts(rows, max_epochs)
+    cuts = _per_source(_cuts(rows, max_epochs))
 
     extra = F.when(F.col("__key") < F.col("__cut"), F.col("__size")).when(
         F.col("__key") == F.col("__cut"),
@@ -79,6 +83,12 @@ def mix_sources(
         F.col("__target").alias("target"), (F.col("__epochs") * F.col("__size") + extra).cast("long").alias("taken"))
 
 
+def _per_source(table: DataFrame) -> DataFrame:
+    """A stored table of one row per source, to be sent to every task if it is small."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_SOURCES else table
+
+
 def _cuts(rows: DataFrame, max_epochs: int) -> DataFrame:
     """Per source: whole epochs to take, and the key at which the last, partial epoch ends."""
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
@@ -87,6 +97,7 @@ def _cuts(rows: DataFrame, max_epochs: int) -> DataFrame:
                .withColumn("epochs", F.when(F.col("source_size") > 0, F.expr("budget div source_size")).otherwise(0))
                .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("source_size"))
                .withColumn("width", F.expr(f"{_KEY_SPACE} div (n div {RANGE_ROWS} + 1) + 1")))
+    budgets = _per_source(budgets)
 
     in_ranges = (rows.join(budgets.select(F.col("source").alias("s"), "width", "rest"),
                            F.col("source").eqNullSafe(F.col("s")))

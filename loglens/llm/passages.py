@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import stored
@@ -79,7 +79,7 @@ def _regions(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[anchors[first]], around, first, last
 
 
-def _distinct_regions(ids: pa.Array, found: dict[int, tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _distinct_regions(keys: pa.RecordBatch, found: dict[int, tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """The regions of some rows, given in order of the corpus; those that repeat one of an earlier row are joined into runs.
 
     So a passage that very many texts hold, or one text very often, reaches its bucket once for each call.
@@ -91,9 +91,19 @@ def _distinct_regions(ids: pa.Array, found: dict[int, tuple[np.ndarray, ...]]) -
     follows = np.concatenate(([False], repeats[1:] & repeats[:-1] & (row[1:] == row[:-1])))
     starts, stops = np.flatnonzero(~follows), np.flatnonzero(~np.concatenate((follows[1:], [False])))
     return pa.RecordBatch.from_arrays(
-        [ids.take(pa.array(row[starts])), *(pa.array(values[starts].view(np.int64)) for values in (grams, around)),
+        [*keys.take(pa.array(row[starts])).columns, *(pa.array(values[starts].view(np.int64)) for values in (grams, around)),
          pa.array(first[starts]), pa.array(last[stops]), pa.array(repeats[starts])],
-        ["id", "gram", "around", "first", "last", "repeats"])
+        ["id", "row", "gram", "around", "first", "last", "repeats"])
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64(id_col, text_col).alias("row")
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the one before in any of the columns."""
+    return np.concatenate(([True], np.logical_or.reduce([values[1:] != values[:-1] for values in columns])))
 
 
 def _bytes(text: str | None) -> bytes:
@@ -101,38 +111,43 @@ def _bytes(text: str | None) -> bytes:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, first, last): runs of starts of 100-byte strings that also start earlier.
+    """(id, row, first, last): runs of starts of 100-byte strings that also start earlier.
 
-    Earlier means in a document with a smaller id, or further ahead in the same one. Texts are taken as UTF-8; strings
-    never cross documents. Null and shorter texts have none. Ids must be unique and not null for the order to be defined.
+    Earlier means in a document with a smaller id (null first), or further ahead in the same one. Texts are taken as UTF-8;
+    strings never cross documents. Null and shorter texts have none. Texts that share an id are told apart by `row`, a hash
+    of both, and ordered by it; rows that are equal in both are taken for one.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(f"octet_length(text) >= {LENGTH}")
+    rows = docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col), F.col(text_col).alias("text")).where(
+        f"octet_length(text) >= {LENGTH}")
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, size = {}, 0
-            for row in pc.array_sort_indices(batch.column(0), null_placement="at_start").to_pylist():
-                data = _bytes(batch.column(1)[row].as_py())
+            keys = batch.select([0, 1])
+            order = pc.sort_indices(keys, [("id", "ascending"), ("row", "ascending")], null_placement="at_start").to_numpy()
+            for row in order[_changes(keys.column(1).to_numpy()[order])].tolist() if len(order) else ():
+                data = _bytes(batch.column(2)[row].as_py())
                 found[row] = _regions(np.frombuffer(data, dtype=np.uint8))
                 size += len(data)
                 if size > _BYTES_AT_ONCE:
-                    yield _distinct_regions(batch.column(0), found)
+                    yield _distinct_regions(keys, found)
                     found, size = {}, 0
             if found:
-                yield _distinct_regions(batch.column(0), found)
+                yield _distinct_regions(keys, found)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Mark originals whose bucket has other surroundings as open, and drop those without."""
         held = None  # the last original of a batch waits for the next one
         for batch in batches:
-            repeats = batch.column(5)
+            repeats = batch.column(6)
             yield _settled(batch, repeats.to_numpy(zero_copy_only=False), np.zeros(batch.num_rows, dtype=bool))
             batch = batch.filter(pc.invert(repeats))
             if not batch.num_rows:
                 continue
             batch = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            grams, around = (batch.column(i).to_numpy() for i in (1, 2))
+            batch = batch.filter(pa.array(_changes(*(batch.column(i).to_numpy() for i in (1, 2, 4)))))  # copies of one row
+            grams, around = (batch.column(i).to_numpy() for i in (2, 3))
             same_gram = np.concatenate(([False], grams[1:] == grams[:-1]))
             original = ~same_gram | np.concatenate(([True], around[1:] != around[:-1]))
             if held is not None:
@@ -150,29 +165,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if held is not None:
             yield _settled(held, np.array([held_shares]), np.array([held_shares]))
 
-    schema = f"id {id_type}, gram long, around long, first long, last long, repeats boolean"
-    place = F.when(F.col("repeats"), F.xxhash64("id", "first")).otherwise(F.col("gram"))
-    settled = stored(rows.mapInArrow(cut, schema).repartition(place).sortWithinPartitions("gram", "around", "id", "first")
-                     .mapInArrow(settle, f"id {id_type}, gram long, first long, last long, is_open boolean"), "anchors")
+    schema = f"id {id_type}, row long, gram long, around long, first long, last long, repeats boolean"
+    place = F.when(F.col("repeats"), F.xxhash64("row", "first")).otherwise(F.col("gram"))
+    settled = stored(rows.mapInArrow(cut, schema).repartition(place).sortWithinPartitions("gram", "around", "id", "row", "first")
+                     .mapInArrow(settle, f"id {id_type}, row long, gram long, first long, last long, is_open boolean"), "anchors")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            id_column = batch.schema.field("id").type
             for row in batch.to_pylist():
                 data = _bytes(row["text"])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["id"]] * len(row["open"]), batch.column(0).type),
+                    [pa.array([row["id"]] * len(row["open"]), id_column), pa.array([row["row"]] * len(row["open"]), pa.int64()),
                      *(pa.array([region[name] for region in row["open"]], pa.int64()) for name in ("gram", "first")),
                      pa.array([data[region["first"]:region["last"] + LENGTH] for region in row["open"]], pa.binary())],
-                    ["id", "gram", "first", "data"])
+                    ["id", "row", "gram", "first", "data"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Find strings seen before in their bucket; the rows come by bucket and in order of the corpus."""
-        bucket, seen = None, np.empty(0, dtype=np.uint64)
+        bucket, seen, last = None, np.empty(0, dtype=np.uint64), None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            grams, firsts = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            regions = batch.column(3).to_pylist()
+            places = [batch.column(i).to_numpy() for i in (1, 2, 3)]
+            new = _changes(*places)
+            new[0] = last != [values[0] for values in places]
+            last = [values[-1] for values in places]
+            batch = batch.filter(pa.array(new))  # of equal rows, only the first counts
+            if not batch.num_rows:
+                continue
+            grams, firsts = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            regions = batch.column(4).to_pylist()
             counts = np.array([len(data) - LENGTH + 1 for data in regions])
             ends = np.cumsum([len(data) for data in regions])
             ids = string_ids(np.frombuffer(b"".join(regions), dtype=np.uint8))[1]
@@ -191,31 +214,36 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             starts = np.flatnonzero(repeats & ~(np.concatenate(([False], repeats[:-1])) & (within > 0)))
             stops = np.flatnonzero(repeats & ~(np.concatenate((repeats[1:], [False])) & (np.concatenate((within[1:], [0])) > 0)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row[starts])), pa.array(firsts[row[starts]] + within[starts]),
-                 pa.array(firsts[row[starts]] + within[stops])], ["id", "first", "last"])
+                [*batch.select([0, 1]).take(pa.array(row[starts])).columns, pa.array(firsts[row[starts]] + within[starts]),
+                 pa.array(firsts[row[starts]] + within[stops])], ["id", "row", "first", "last"])
 
-    wanted = settled.where("is_open").groupBy("id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("open"))
-    edges = (rows.join(wanted, "id").mapInArrow(strings, f"id {id_type}, gram long, first long, data binary")
-             .repartition("gram").sortWithinPartitions("gram", "id", "first")
-             .mapInArrow(compare, f"id {id_type}, first long, last long"))
-    return settled.where("NOT is_open").select("id", "first", "last").unionByName(edges).withColumnRenamed("id", id_col)
+    wanted = settled.where("is_open").groupBy("row").agg(F.collect_list(F.struct("gram", "first", "last")).alias("open"))
+    edges = (rows.join(wanted, "row").mapInArrow(strings, f"id {id_type}, row long, gram long, first long, data binary")
+             .repartition("gram").sortWithinPartitions("gram", "id", "row", "first")
+             .mapInArrow(compare, f"id {id_type}, row long, first long, last long"))
+    return settled.where("NOT is_open").select("id", "row", "first", "last").unionByName(edges).withColumnRenamed("id", id_col)
 
 
 def _settled(batch: pa.RecordBatch, out: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
     chosen = batch.filter(pa.array(out))
     return pa.RecordBatch.from_arrays(
-        [*(chosen.column(i) for i in (0, 1, 3, 4)), pa.array(is_open[out])], ["id", "gram", "first", "last", "is_open"])
+        [*(chosen.column(i) for i in (0, 1, 2, 4, 5)), pa.array(is_open[out])], ["id", "row", "gram", "first", "last", "is_open"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_bytes, the removed `spans` (start, end) and the `kept` bytes.
 
     Every byte goes that a 100-byte string covers which also starts earlier. Strings are judged on the input, not on
-    what is left. A cut can fall inside a character, so `kept` is binary. Null texts count as empty.
+    what is left. A cut can fall inside a character, so `kept` is binary. Null texts count as empty. Texts that share an
+    id, or have none, are judged apart. Of rows that are equal in id and text, all but one count as copies of that one.
+    An empty table gives an empty result.
     """
-    runs = repeated_passages(docs, id_col, text_col).groupBy(F.col(id_col).alias("__id")).agg(
-        F.collect_list(F.struct("first", "last")).alias("runs"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(runs, F.col("id") == F.col("__id"), "left")
+    runs = repeated_passages(docs, id_col, text_col).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.octet_length("text") - LENGTH).cast("long").alias("last")))
+    # The join has brought equal rows together, so that numbering them moves nothing.
+    is_copy = (F.row_number().over(Window.partitionBy("row").orderBy("row")) > 1) & (F.octet_length("text") >= LENGTH)
+    rows = (docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col), F.col(text_col).alias("text"))
+            .join(runs, "row", "left").withColumn("is_copy", is_copy).withColumn("runs", F.when(F.col("is_copy"), whole).otherwise(F.col("runs"))))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

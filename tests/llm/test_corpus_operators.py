@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loglens.llm import near_dedup
-from loglens.llm.chat import fit_role_model, format_transcripts, parse_turns
+from loglens.llm.chat import RoleModel, fit_role_model, format_transcripts, parse_turns
 from loglens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from loglens.llm.host_rules import apply_host_rules, text_counts
 from loglens.llm.language import fit_language_model, identify_language
 from loglens.llm.licenses import scan_licenses
 from loglens.llm.line_dedup import drop_repeated_lines, repeated_lines
-from loglens.llm.mixture import mix_sources
+from loglens.llm.mixture import mix_sources, source_targets
 from loglens.llm.near_dedup import near_duplicate_groups
 from loglens.llm.passages import remove_repeated_passages
 from loglens.llm.toxicity import LexiconAutomaton, fit_toxicity_model, score_toxicity
@@ -245,3 +247,72 @@ def test_roles_are_recovered_where_a_marker_is_missing(spark):
     assert found.where("turns.role = roles").count() >= 29
     assert parse_turns("Human: hi\nAI: yes", model) == [{"role": "user", "text": "hi"}, {"role": "assistant", "text": "yes"}]
     assert parse_turns(None, model) == []
+
+
+def test_viterbi_finds_the_best_of_all_state_paths():
+    draw = np.random.default_rng(14)
+    for _ in range(20):
+        model = RoleModel(draw.random(6), draw.random((6, 6)), [draw.random((6, size)) for size in (4, 2, 8, 2)])
+        rows = np.stack([draw.integers(0, size, 5) for size in (4, 2, 8, 2)], axis=1)
+        def chance(path):
+            steps = model.first[path[0]] + sum(model.following[a, b] for a, b in zip(path, path[1:]))
+            return steps + sum(table[state, row[i]] for state, row in zip(path, rows) for i, table in enumerate(model.features))
+        assert tuple(model.states(rows)) == max(itertools.product(range(6), repeat=5), key=chance)
+
+
+def test_transcripts_keep_text_that_looks_like_a_marker(spark):
+    rng = random.Random(15)
+    rows = []
+    for i in range(60):
+        turns = [("User" if k % 2 == 0 else "Assistant", "\n".join(" ".join(_words(rng, 9)) for _ in range(rng.randrange(1, 2 + k % 2 * 5))))
+                 for k in range(6)]
+        known = [(role.lower(), n == 0) for role, text in turns for n in range(text.count("\n") + 2)]
+        rows.append(("\n\n".join(f"{role}: {text}" for role, text in turns), known))
+    model = fit_role_model(spark.createDataFrame(rows, "text string, line_turns array<struct<role:string,opens:boolean>>"))
+    reply = "Let me see.\nContext:\nthe oven is hot\n\n\nAnswer: 42 minutes\nA\nQuestion: which one?\n  B"
+    assert parse_turns(f"User: how long?\n\nAssistant: {reply}\n\n\nUser: thanks\n", model) == [
+        {"role": "user", "text": "how long?"}, {"role": "assistant", "text": reply}, {"role": "user", "text": "thanks"}]
+
+
+def test_rows_with_one_id_lose_no_text_of_their_own(spark):
+    line, other = "this line is common", "only here and nowhere else"
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(0, line), (1, line), (1, other), (1, other), (None, "no id"), (None, "none here")], schema)
+    assert sorted(row["text"] for row in drop_repeated_lines(docs).collect()) == sorted([line, other, "no id", "none here"])
+
+    rng = random.Random(16)
+    passage, longer = ("".join(rng.choice("abcdef") for _ in range(n)) for n in (300, 700))
+    docs = spark.createDataFrame([(1, passage), (1, longer), (2, longer), (2, longer), (None, passage + "x"), (3, "short"), (3, "short")], schema)
+    kept = sorted(bytes(row["kept"]).decode() for row in remove_repeated_passages(docs.repartition(3)).collect())
+    assert kept == sorted(["", "", "", passage + "x", longer, "short", "short"])
+
+    items = spark.createDataFrame([(1, " ".join(_words(rng, 12)))], "item_id long, text string")
+    leaked = items.first()["text"]
+    docs = spark.createDataFrame([(1, leaked), (1, other), (None, leaked), (None, line)], schema)
+    assert sorted(row["text"] for row in drop_contaminated(docs, items).collect()) == sorted([other, line])
+
+
+def test_texts_are_not_shuffled_to_mix_or_decontaminate(spark):
+    docs = _docs(spark, [" ".join(_words(random.Random(i), 20)) for i in range(50)])
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    for result in (mix_sources(docs), drop_contaminated(docs, items)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_targets_match_a_loop_that_shares_out_the_excess(spark):
+    rng = random.Random(17)
+    for _ in range(5):
+        sizes = {name: rng.choice([0, 1, 5, 40, 1000, 20_000]) for name in [None, *"abcdefg"[:rng.randrange(1, 8)]]}
+        names = sorted((name for name in sizes if name is not None)) + [None]
+        weights = {name: 1 + i % 3 for i, name in enumerate(names)}
+        targets, left, is_open = dict.fromkeys(names, 0.0), float(sum(sizes.values())), set(names)
+        while left > 1e-9 and is_open:
+            share = left / sum(weights[name] for name in is_open)
+            for name in is_open:
+                targets[name] += share * weights[name]
+            left = sum(max(0.0, targets[name] - 3 * sizes[name]) for name in is_open)
+            is_open = {name for name in is_open if targets[name] < 3 * sizes[name]}
+            targets = {name: min(target, 3.0 * sizes[name]) for name, target in targets.items()}
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        assert {row["source"]: row["target"] for row in source_targets(table).collect()} == pytest.approx(targets)
