@@ -24,15 +24,23 @@ def known_visits(lines: DataFrame) -> DataFrame:
             .select("line_id", "user_id", "endpoint", "datetime"))
 
 
-def sessions(lines: DataFrame, gap: int = 1800) -> DataFrame:
-    """Each user's requests cut into visits wherever more than `gap` seconds pass without one.
+def request_spans(lines: DataFrame, gap: int = 1800) -> DataFrame:
+    """First and last request and number of requests of each user in each span of `gap` seconds.
 
-    Requests within one span of `gap` seconds always belong together, so they are combined first. Only the
-    spans of a user are then put in order.
+    Requests within one span always belong to one visit, so visits can be made from spans alone.
     """
     line = F.struct("datetime", "line_id", "endpoint")
-    spans = (known_visits(lines).groupBy("user_id", F.floor(F.unix_seconds("datetime") / gap).alias("span"))
-             .agg(F.min(line).alias("first"), F.max(line).alias("last"), F.count(F.lit(1)).alias("n")))
+    return (known_visits(lines).groupBy("user_id", F.floor(F.unix_seconds("datetime") / gap).alias("span"))
+            .agg(F.min(line).alias("first"), F.max(line).alias("last"), F.count(F.lit(1)).alias("n")))
+
+
+def sessions(lines: DataFrame, gap: int = 1800) -> DataFrame:
+    """Each user's requests cut into visits wherever more than `gap` seconds pass without one."""
+    return sessions_from_spans(request_spans(lines, gap), gap)
+
+
+def sessions_from_spans(spans: DataFrame, gap: int = 1800) -> DataFrame:
+    """Visits from the spans of each user, put in order."""
     in_order = Window.partitionBy("user_id").orderBy("span")
     pause = F.unix_seconds("first.datetime") - F.unix_seconds(F.lag("last.datetime").over(in_order))
     numbered = (spans.withColumn("starts", F.coalesce(pause > gap, F.lit(True)).cast("int"))

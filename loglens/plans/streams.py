@@ -19,6 +19,8 @@ from loglens.streaming.spool import spool_events, spool_lines
 
 # Schema of spooled events: a line body with its arrival-time header.
 ARRIVAL_EVENT_SCHEMA = "value string, arrived_at timestamp"
+# Schema of spooled web-log events.
+WEB_EVENT_SCHEMA = "line_id bigint, value string"
 
 
 def _paths(spark: SparkSession, out: str | None, checkpoint: str | None, label: str):
@@ -119,6 +121,32 @@ def stream_sequence_archive(spark: SparkSession, spool: str, out: str | None = N
     return jobs.read_sequence_files(spark, out)
 
 
+def stream_console_lines(spark: SparkSession, spool: str, interval: str = "5 seconds", out: str | None = None,
+                         checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Watch a spool folder on the console until all files there are read; returns what was printed."""
+    out, checkpoint = _paths(spark, out, checkpoint, "console")
+    jobs.drain_and_stop(jobs.to_console(spool_lines(spark, spool, files_per_batch), out, checkpoint, interval))
+    return jobs.read_printed(spark, out)
+
+
+def stream_web_visits(spark: SparkSession, spool: str, gap: int = 1800, out: str | None = None,
+                      checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Visits of web users, kept current over spooled events (line_id, value)."""
+    out, checkpoint = _paths(spark, out, checkpoint, "visits")
+    jobs.running_visits(spool_events(spark, spool, WEB_EVENT_SCHEMA, files_per_batch), out, checkpoint, gap)
+    return jobs.read_visits(spark, out, gap)
+
+
+def stream_requests_with_accounts(spark: SparkSession, requests: str, accounts: str, account_schema: str, wait: str = "1 day",
+                                  out: str | None = None, checkpoint: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """Web requests with the names of account holders, from two spool folders that both keep filling."""
+    out, checkpoint = _paths(spark, out, checkpoint, "named-requests")
+    holders = spool_events(spark, accounts, account_schema, files_per_batch).drop("file_name")
+    jobs.requests_with_accounts(spool_events(spark, requests, WEB_EVENT_SCHEMA, files_per_batch), holders, out, checkpoint, wait)
+    return spark.read.schema("line_id bigint, user_id string, first_name string, last_name string").parquet(out)
+
+
 def spool_to_archive(spark: SparkSession, spool: str, out: str, checkpoint: str,
                      trigger: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Archive (file_name, value) of every spooled line to Parquet.
@@ -144,3 +172,7 @@ SELECT value, strftime(b, '%y-%m-%d') AS day, strftime(b, '%H%M') AS hm, strftim
 SEQUENCE_BODIES_SQL = "SELECT encode(value) AS body FROM access_lines"
 
 ARCHIVED_LINES_SQL = "SELECT file_name, value FROM access_lines"
+
+NAMED_REQUESTS_SQL = """
+SELECT line_id, a.user_id, first_name, last_name
+FROM (SELECT line_id, string_split(rtrim(value, ' '), ' ')[3] AS user_id FROM web_lines) w JOIN (SELECT DISTINCT * FROM accounts) a USING (user_id)"""

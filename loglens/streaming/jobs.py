@@ -24,7 +24,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglens.functions.text import contains_text
 from loglens.plans.access_log import parse_log
+from loglens.plans.journeys import request_spans, sessions_from_spans
 from loglens.plans.prose import word_counts
+from loglens.plans.visitors import user_id
 from loglens.session import use_log_clock
 from loglens.streaming.batches import (
     kept_attempt_paths,
@@ -34,6 +36,7 @@ from loglens.streaming.batches import (
     write_batch_once,
 )
 
+PRINTED_SCHEMA = "file_name string, value string"
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
@@ -114,15 +117,23 @@ def to_text(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = N
                checkpoint, trigger)
 
 
-def to_console(rows: DataFrame, checkpoint: str, trigger: str | None = "5 seconds",
-               rows_per_batch: int = 20) -> StreamingQuery:
-    """Print each micro-batch on the driver's console (for watching a stream).
+def to_console(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Print every new line with its file at each interval, whole and once, and keep what was printed under `out`.
 
-    The query keeps running at the trigger interval until stopped.
+    Each micro-batch is stored first and printed from there a part at a time, so a large one needs no memory on the
+    driver, and a batch that was already printed is not printed again after a restart. The query runs until stopped.
     """
-    writer = (rows.writeStream.format("console").option("truncate", "false")
-              .option("numRows", int(rows_per_batch)))
-    return run(writer, checkpoint, trigger, wait=False)
+    def show(batch: DataFrame, target: str) -> None:
+        batch.select("file_name", "value").write.mode("error").parquet(target)
+        for row in batch.sparkSession.read.schema(PRINTED_SCHEMA).parquet(target).toLocalIterator():
+            print(f"{row['file_name']}: {row['value']}")
+
+    return run(lines.writeStream.foreachBatch(write_batch_once(out, show)), checkpoint, trigger, wait=False)
+
+
+def read_printed(spark: SparkSession, out: str) -> DataFrame:
+    """The lines that `to_console` printed so far."""
+    return read_batches(spark, out, PRINTED_SCHEMA).select("file_name", "value")
 
 
 def to_parquet(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -134,7 +145,8 @@ def to_time_bucket_archive(lines: DataFrame, out: str, checkpoint: str, time_col
                            every: str = "10 minutes", trigger: str | None = None) -> StreamingQuery:
     """Archive lines as text under day=/hm=/sec= folders of their time bucket."""
     use_log_clock(lines.sparkSession)
-    tagged = time_buckets(lines, time_col, every)
+    # Brought together by bucket, a micro-batch adds one file to each, not one from every task.
+    tagged = time_buckets(lines, time_col, every).repartition("day", "hm", "sec")
     writer = tagged.writeStream.format("text").partitionBy("day", "hm", "sec").option("path", out)
     return run(writer, checkpoint, trigger)
 
@@ -238,3 +250,38 @@ def ingest_access_logs(lines: DataFrame, out: str, checkpoint: str,
     use_log_clock(lines.sparkSession)
     return to_parquet(parse_log(lines), out, checkpoint, trigger)
 
+
+def running_visits(lines: DataFrame, out: str, checkpoint: str, gap: int = 1800, trigger: str | None = None) -> StreamingQuery:
+    """Keep each web user's visits current while lines (line_id, value) arrive, however late.
+
+    The state holds one row for each span of `gap` seconds in which a user was active, not the lines. A late line changes
+    its span only; visits are made from the spans when they are read, so it can also join two of them.
+    """
+    use_log_clock(lines.sparkSession)
+    return _update_sink(request_spans(lines, gap), out, checkpoint, trigger)
+
+
+def read_visits(spark: SparkSession, out: str, gap: int = 1800) -> DataFrame:
+    """The visits so far, also while the stream runs."""
+    line = "struct<datetime:timestamp,line_id:bigint,endpoint:string>"
+    rows = read_batches(spark, out, f"user_id string, span bigint, first {line}, last {line}, n bigint")
+    return sessions_from_spans(latest_per_key(rows, ["user_id", "span"], ["first", "last", "n"]), gap)
+
+
+# --- streams joined with each other -----------------------------------------
+
+def requests_with_accounts(lines: DataFrame, accounts: DataFrame, out: str, checkpoint: str, wait: str = "1 day",
+                           trigger: str | None = None) -> StreamingQuery:
+    """Append the account holder's name to each request (line_id, value), whichever of the two arrives first.
+
+    A line waits for its account no longer than `wait` and is then forgotten; accounts, of which there are few, are kept.
+    Equal account rows are one record.
+    """
+    arrived = F.current_timestamp()
+    records = (accounts.withColumn("known_at", arrived).withWatermark("known_at", "0 seconds").dropDuplicates(accounts.columns)
+               .select(F.col("user_id").alias("holder"), "first_name", "last_name", "known_at"))
+    requests = (lines.select("line_id", user_id().alias("user_id")).where("user_id IS NOT NULL")
+                .withColumn("asked_at", arrived).withWatermark("asked_at", "0 seconds"))
+    in_time = F.expr(f"user_id = holder AND known_at <= asked_at + INTERVAL {wait}")
+    joined = requests.join(records, in_time).select("line_id", "user_id", "first_name", "last_name")
+    return to_parquet(joined, out, checkpoint, trigger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
 
@@ -143,14 +144,58 @@ def test_interval_trigger_keeps_running_until_stopped(spark, tmp_path):
     assert got == sorted([("access_a.log", v) for v in LOG_A] + [("access_b.log", v) for v in LOG_B])
 
 
-def test_console_sink_prints_batches(spark, tmp_path):
-    folder = spool(str(tmp_path / "spool"), [("story_0.txt", ["hello"])])
-    query = jobs.to_console(spool_lines(spark, folder), str(tmp_path / "ck"), trigger="1 second")
-    try:
-        query.processAllAvailable()
-        assert sum(p["numInputRows"] for p in query.recentProgress) == 1
-    finally:
-        query.stop()
+def test_console_prints_every_line_once_and_whole(spark, tmp_path, capsys):
+    lines = [f"  line {i} " + "x" * 300 for i in range(60)] + ["", "", "tab\tand \\n"]
+    folder, out, ck = spool(str(tmp_path / "spool"), [("story_0.txt", lines)]), str(tmp_path / "out"), str(tmp_path / "ck")
+    assert streams.stream_console_lines(spark, folder, "1 second", out, ck).count() == len(lines)
+    spool(folder, [("story_1.txt", ["late"])])
+    printed = streams.stream_console_lines(spark, folder, "1 second", out, ck)
+    expected = sorted([("story_0.txt", line) for line in lines] + [("story_1.txt", "late")])
+    assert sorted(tuple(row) for row in printed.collect()) == expected
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(f"{name}: {line}" for name, line in expected)
+
+
+def _events(rows):
+    return [json.dumps(row) for row in rows]
+
+
+def test_late_lines_join_visits_also_after_a_restart(spark, tmp_path):
+    def line(number, minute):
+        return {"line_id": number, "value": f'10.0.0.1 - 7 [01/Jun/2025:10:{minute:02d}:00 +0100] "GET /{number} HTTP/1.0" 200 5 "-" "A B"'}
+
+    folder = spool(str(tmp_path / "visits"), [("a.json", _events([line(1, 0), line(2, 45), line(3, 45)]))])
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def visits():
+        found = streams.stream_web_visits(spark, folder, out=out, checkpoint=ck).orderBy("session_start").collect()
+        return [(row["session_start"].minute, row["session_end"].minute, row["requests"], row["entry_page"], row["exit_page"]) for row in found]
+
+    assert visits() == [(0, 0, 1, "/1", "/1"), (45, 45, 2, "/2", "/3")]
+    spool(folder, [("b.json", _events([line(4, 20)]))])
+    assert visits() == [(0, 45, 4, "/1", "/3")]
+    assert visits() == [(0, 45, 4, "/1", "/3")]
+
+
+def test_requests_meet_accounts_that_arrive_before_or_after_them(spark, tmp_path):
+    def requests(*rows):
+        return _events({"line_id": number, "value": f"10.0.0.1 - {user} rest"} for number, user in rows)
+
+    def accounts(*rows):
+        return _events({"user_id": user, "first_name": first, "last_name": "L"} for user, first in rows)
+
+    for wait, late in (("1 day", [(2, "8", "Bo", "L")]), ("0 seconds", [])):
+        base = tmp_path / wait.replace(" ", "")
+        schema = "user_id string, first_name string, last_name string"
+        lines = spool(str(base / "lines"), [("a.json", requests((1, "7"), (2, "8"), (3, "-")))])
+        holders = spool(str(base / "holders"), [("a.json", accounts(("7", "Al"), ("7", "Al"), ("7", None)))])
+        for step in range(2):
+            named = streams.stream_requests_with_accounts(spark, lines, holders, schema, wait, str(base / "out"), str(base / "ck"))
+            if step == 0:
+                assert named.count() == 2
+                spool(lines, [("b.json", requests((4, "7")))])
+                spool(holders, [("b.json", accounts(("8", "Bo"), ("7", "Al")))])
+        assert sorted(map(tuple, named.collect()), key=repr) == sorted(
+            [(1, "7", "Al", "L"), (1, "7", None, "L"), (4, "7", "Al", "L"), (4, "7", None, "L"), *late], key=repr)
 
 
 def test_attempt_without_a_marker_is_never_read(spark, tmp_path):
