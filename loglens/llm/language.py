@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -44,33 +45,37 @@ _NOTHING_LEARNED = LanguageModel(np.ones(FEATURES), np.empty((0, FEATURES), dtyp
 
 @cache
 def _letters() -> np.ndarray:
-    """For every code point: whether it is a letter or a combining mark of one."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
+    """For every code point: 2 for a letter, 1 for a combining mark, which belongs to the letter before it, 0 for others."""
+    return np.fromiter((2 if chr(c).isalpha() else category(chr(c))[0] == "M" for c in range(0x110000)), dtype=np.int8, count=0x110000)
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Counts of hashed 1- to 3-character runs; None for a text without letters.
 
-    All that is not a letter counts as one space between words.
+    All that is not a letter counts as one space between words. Long texts are read in slices, each after the last
+    two characters of the one before, so that no run is lost.
     """
-    total = None
+    total, has_letters, after_space = np.zeros(FEATURES, dtype=np.int64), False, False
+    before = np.empty(0, dtype=np.uint32)
     for start in range(0, len(text or ""), _CHARACTERS_AT_ONCE):
         part = text[start:start + _CHARACTERS_AT_ONCE].lower().encode("utf-32-le", "surrogatepass")
         codes = np.frombuffer(part, dtype=np.uint32)
-        is_letter = _letters()[codes]
-        if not is_letter.any():
-            continue
-        codes = np.where(is_letter, codes, _SPACE)
-        repeated_space = np.zeros(len(codes), dtype=bool)
-        repeated_space[1:] = ~is_letter[1:] & ~is_letter[:-1]
-        codes = np.concatenate(([_SPACE], codes[~repeated_space], [_SPACE])).astype(np.uint32)
+        kinds = _letters()[codes]
+        has_letters = has_letters or bool((kinds == 2).any())
+        is_space = kinds == 0
+        repeated_space = is_space & np.concatenate(([after_space], is_space[:-1]))
+        after_space = bool(is_space[-1])
+        codes = np.where(is_space, _SPACE, codes)[~repeated_space]
+        ends = [[_SPACE] if start == 0 else [], [_SPACE] if start + _CHARACTERS_AT_ONCE >= len(text) else []]
+        codes = np.concatenate((before, ends[0], codes, ends[1])).astype(np.uint32)
         one = codes * np.uint32(0x9E3779B1)
         two = (one[:-1] ^ (one[1:] >> np.uint32(7))) * np.uint32(0x85EBCA6B)
         three = (two[:-1] ^ (one[2:] >> np.uint32(11))) * np.uint32(0xC2B2AE35)
-        hashed = np.concatenate((one, two, three)) >> np.uint32(20)
-        counts = np.bincount(hashed, minlength=FEATURES)
-        total = counts if total is None else total + counts
-    return total
+        known = len(before)
+        hashed = np.concatenate((one[known:], two[max(known - 1, 0):], three[max(known - 2, 0):])) >> np.uint32(20)
+        total += np.bincount(hashed, minlength=FEATURES)
+        before = codes[-2:]
+    return total if has_letters else None
 
 
 def _vector(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:

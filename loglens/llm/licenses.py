@@ -12,8 +12,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import defaultdict
+from bisect import bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -37,20 +37,37 @@ TEMPLATES = {
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
         "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
         "either express or implied."),
+    "BSD disclaimer": (
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+        "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED"),
     "BSD redistribution": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met"),
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
     "GPL notice": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation"),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies"),
+    "LGPL notice": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at"),
     "MIT": "Released under the MIT License",
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    "MIT warranty": (
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT"),
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 #: Bytes that part words: all ASCII characters but letters and digits.
@@ -93,7 +110,18 @@ class LicenseIndex:
                 hits[name].append((int(position), int(position) - offset))
         found = [(first, last, name, matched) for name, places in hits.items()
                  for first, last, matched in _notices(self.templates[name], words, places, min_coverage)]
-        return _with_offsets(text, data, sorted(found), self.templates) if found else []
+        return _with_offsets(data, _best(found, self.templates), self.templates) if found else []
+
+
+def _best(found: list[tuple[int, int, str, int]], templates: dict[str, list[bytes]]) -> list[tuple[int, int, str, int]]:
+    """Of notices that mostly cover the same words, the one that fits best, in order of their place."""
+    kept: list[tuple[int, int, str, int]] = []
+    for notice in sorted(found, key=lambda n: (-n[3] / len(templates[n[2]]), -n[3], n)):
+        first, last = notice[:2]
+        around = bisect_right(kept, (first, last, "~", 0))
+        if not any(2 * (min(last, other[1]) - max(first, other[0]) + 1) > last - first + 1 for other in kept[max(0, around - 3):around + 3]):
+            insort(kept, notice)
+    return kept
 
 
 def _notices(template: list[bytes], words: list[bytes], hits: list[tuple[int, int]], min_coverage: float) -> list[tuple[int, int, int]]:
@@ -103,6 +131,7 @@ def _notices(template: list[bytes], words: list[bytes], hits: list[tuple[int, in
     """
     found: list[tuple[int, int, int]] = []
     tried = set()
+    counts, needed = Counter(template), min_coverage * len(template)
     for position, shift in hits:
         while True:
             after = bisect_right(found, (position, len(words), 0))
@@ -111,8 +140,12 @@ def _notices(template: list[bytes], words: list[bytes], hits: list[tuple[int, in
             if position + RUN <= start or (shift, start, end) in tried:
                 break
             tried.add((shift, start, end))
+            # No alignment matches more words than both have in common, in whatever order.
+            around = words[max(start, shift - BAND):min(end, shift + len(template) + BAND)]
+            if (counts & Counter(around)).total() < needed:
+                break
             matched, first, last = _align(template, words, shift, start, end)
-            if not matched or matched < min_coverage * len(template):
+            if not matched or matched < needed:
                 break
             found.insert(bisect_right(found, (first, last, matched)), (first, last, matched))
     return found
@@ -137,16 +170,13 @@ def _align(template: list[bytes], words: list[bytes], shift: int, start: int, en
     return best
 
 
-def _with_offsets(text: str, data: bytes, found: list[tuple], templates: dict[str, list[bytes]]) -> list[dict]:
-    is_word = np.concatenate(([False], np.frombuffer(data, dtype=np.uint8) != 32, [False]))
+def _with_offsets(data: bytes, found: list[tuple], templates: dict[str, list[bytes]]) -> list[dict]:
+    values = np.frombuffer(data, dtype=np.uint8)
+    characters = np.concatenate(([0], np.cumsum((values & 0xC0) != 0x80)))
+    is_word = np.concatenate(([False], values != 32, [False]))
     starts, ends = np.flatnonzero(~is_word[:-1] & is_word[1:]), np.flatnonzero(is_word[:-1] & ~is_word[1:])
-    encoded = text.encode("utf-8", "surrogatepass")
-
-    def characters(byte: int) -> int:
-        return len(encoded[:byte].decode("utf-8", "surrogatepass"))
-
     return [{"license": name, "coverage": matched / len(templates[name]), "matched_words": matched,
-             "start": characters(int(starts[first])), "end": characters(int(ends[last]))}
+             "start": int(characters[starts[first]]), "end": int(characters[ends[last]])}
             for first, last, name, matched in found]
 
 
@@ -156,7 +186,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, t
 
     Words are compared without regard to case and punctuation. `coverage` is the share of the template's words that
     stand in the text in order; start and end are character positions, the end exclusive. Notices come in order of
-    their place and may overlap. Null, empty and other texts have an empty list. `templates` maps names to texts of
+    their place; of those that mostly cover the same words, the best fit is reported. Repeated rows are judged alike. Null, empty and other texts have an empty list. `templates` maps names to texts of
     three words or more. A column named `licenses` is replaced.
     """
     index = LicenseIndex(TEMPLATES if templates is None else templates)

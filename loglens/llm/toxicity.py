@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from loglens.llm.hashing import folded_words, shingles, word_hashes
 
 SAMPLE_ROWS = 10_000
-MAX_CANDIDATES = 20_000
+MAX_TRANSITIONS = 200_000  # that an automaton remembers; results do not depend on it
 MIN_TEXTS = 7
 _WORD = re.compile(r"[^\W\d_]+")
 _STEMS = (4, 5, 6)
@@ -47,7 +47,7 @@ class LexiconAutomaton:
     which then count as no misspelling of these terms.
 
     A state is the set of trie nodes that the letters so far can lead to, with the edits spent.
-    States and their transitions are worked out when first needed and kept.
+    States and their transitions are worked out when first needed and kept, until there are too many.
     """
 
     def __init__(self, terms: list[str], clean_words: frozenset[str] | None = None):
@@ -61,6 +61,9 @@ class LexiconAutomaton:
             if not term.endswith("*"):
                 self._add(term)
         self._letters = {letter for node in self._children for letter in node}
+        self._forget()
+
+    def _forget(self) -> None:
         self._ids: dict[frozenset, int] = {}
         self._states: list[frozenset] = []
         self._next: dict[tuple[int, str], int] = {}
@@ -113,6 +116,8 @@ class LexiconAutomaton:
         for length in _STEMS:
             if len(word) > length and word[:length] in self.stems:
                 return word[:length] + "*", False
+        if len(self._next) > MAX_TRANSITIONS:
+            self._forget()
         state = self._start
         for letter in word:
             step = (state, letter if letter in self._letters else "")
@@ -202,7 +207,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SA
 
     counts = (sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic >= 2 AND 50 * clean <= toxic").orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).collect())
+              .where("toxic >= 2 AND 50 * clean <= toxic").select("term").collect())  # bounded by the sample
     candidates = {row["term"] for row in counts}
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm import near_dedup
+from loglens.llm import language, licenses, near_dedup, toxicity
 from loglens.llm.chat import RoleModel, fit_role_model, format_transcripts, parse_turns
 from loglens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from loglens.llm.host_rules import apply_host_rules, text_counts
@@ -19,7 +21,7 @@ from loglens.llm.line_dedup import drop_repeated_lines, repeated_lines
 from loglens.llm.mixture import mix_sources, source_targets
 from loglens.llm.near_dedup import near_duplicate_groups
 from loglens.llm.passages import remove_repeated_passages
-from loglens.llm.toxicity import LexiconAutomaton, fit_toxicity_model, score_toxicity
+from loglens.llm.toxicity import LexiconAutomaton, allowed_edits, fit_toxicity_model, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, lang string, size string, score string, kept string"
 
@@ -316,3 +318,76 @@ def test_targets_match_a_loop_that_shares_out_the_excess(spark):
             targets = {name: min(target, 3.0 * sizes[name]) for name, target in targets.items()}
         table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
         assert {row["source"]: row["target"] for row in source_targets(table).collect()} == pytest.approx(targets)
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_automaton_matches_plain_edit_distance(monkeypatch):
+    rng = random.Random(18)
+    terms = sorted({"".join(rng.choices("abc", k=rng.randrange(4, 14))) for _ in range(40)})
+    lexicon = LexiconAutomaton(terms)
+    monkeypatch.setattr(toxicity, "MAX_TRANSITIONS", 500)  # forgets its states now and then
+    for _ in range(1500):
+        word = "".join(rng.choices("abcd", k=rng.randrange(3, 15))) if rng.random() < 0.3 else "".join(
+            letter for letter in rng.choice(terms) for letter in rng.choice([letter] * 9 + ["", letter + "a", "d"]))
+        near = [(_edits(term, word), term) for term in terms]
+        near = [(edits, term) for edits, term in near if edits <= allowed_edits(term)]
+        assert lexicon.find(word) == ((min(near)[1], min(near)[0] > 0) if near else None)
+
+
+def test_alignment_matches_the_longest_common_subsequence():
+    rng = random.Random(19)
+    for _ in range(60):
+        template = [str(rng.randrange(30)).encode() for _ in range(40)]
+        words = [word for word in template for word in rng.choice([[word]] * 8 + [[], [b"new", word]])][:44]
+        table = [[0] * (len(words) + 1) for _ in range(len(template) + 1)]
+        for i, a in enumerate(template):
+            for j, b in enumerate(words):
+                table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+        matched, first, last = licenses._align(template, words, 0, 0, len(words))
+        assert matched <= table[-1][-1] and matched >= table[-1][-1] - 1  # the band leaves out far detours only
+        assert first < last < len(words)
+
+
+def test_licenses_with_similar_wording_are_told_apart(spark):
+    rows = scan_licenses(_docs(spark, [f"é {licenses.TEMPLATES[name]}." for name in sorted(licenses.TEMPLATES)])).orderBy("doc_id").collect()
+    assert [[found["license"] for found in row["licenses"]] for row in rows] == [[name] for name in sorted(licenses.TEMPLATES)]
+
+
+def test_rule_counts_match_plain_python():
+    rng = random.Random(20)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "b", " ", "\n", "# ", "é", "\t", "a b a ", "\x0b", "\u00a0", "|"], k=rng.randrange(60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        assert text_counts(text) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+
+
+def test_languages_match_a_comparison_with_all_centroids(spark):
+    rng = random.Random(21)
+    texts = [" ".join("".join(rng.choices(part, k=6)) for _ in range(30)) for part in ("abcde", "fghij", "कखगघिी") for _ in range(15)]
+    docs = _docs(spark, texts).withColumn("lang", F.element_at(F.array(*map(F.lit, "xyz")), (F.col("doc_id") / 15).cast("int") + 1))
+    model = fit_language_model(docs)
+    for row in identify_language(docs, model).collect():
+        counts = language.ngram_counts(row["text"])
+        values = [math.log1p(count) * weight for count, weight in zip(counts, model.weights)]
+        cosines = [sum(a * b for a, b in zip(values, centre)) / math.hypot(*values) for centre in model.centroids]
+        assert row["lang_pred"] == model.languages[cosines.index(max(cosines))] == "xyz"[row["doc_id"] // 15]
+
+
+def test_slices_of_a_long_text_lose_no_ngram(monkeypatch):
+    text = "héllo wörld,  ab\n\ncd कि " * 40
+    whole = language.ngram_counts(text)
+    for size in (1, 2, 7, 50):
+        monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", size)
+        assert (language.ngram_counts(text) == whole).all()
+    assert language.ngram_counts("12 \u0301") is None
