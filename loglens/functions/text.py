@@ -52,6 +52,12 @@ def unicode_words(value: str | Column) -> Column:
     return F.filter(F.split(_col(value), r"(?U)\W+", -1), lambda w: w != "")
 
 
+def index_words(value: str | Column) -> Column:
+    """Longest runs of letters, combining marks and numbers of any script, in lower case; '_' parts words."""
+    runs = F.regexp_extract_all(_col(value), F.lit(r"([\p{L}\p{M}\p{N}]+)"), 1)
+    return F.transform(F.filter(runs, lambda w: w.rlike(r"[\p{L}\p{N}]")), F.lower)
+
+
 def trim_like_jvm(value: str | Column) -> Column:
     """Strip characters up to U+0020 (spaces, tabs, CR, LF) from both ends."""
     return F.regexp_replace(_col(value), _JVM_TRIM, "")

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.text import unicode_words, words
+from loglens.functions.text import index_words, unicode_words, words
 from loglens.operators.relational import count_rows, top_k
-from loglens.sources.files import read_table
+from loglens.session import fresh_path
+from loglens.sources.files import read_table, scan_parquet, sink_parquet
 
 PROSE_TABLE = "prose_lines"
 
@@ -46,8 +47,33 @@ def line_value_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def build_search_index(lines: DataFrame, out: str) -> DataFrame:
+    """Store which documents hold a word, how often, from which line on, and how much it marks them.
+
+    `weight` is the number of occurrences times ln(all documents / documents with the word). The index lies in order
+    of its words, so that a look-up reads only the file parts that can hold the word. A word that very many documents
+    hold is spread over several files.
+    """
+    found = (lines.select("doc_id", "line_no", F.explode(index_words("value")).alias("word"))
+             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line")))
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    total = lines.agg(F.count_distinct("doc_id")).first()[0]
+    index = found.join(spread, "word").withColumn("weight", F.col("occurrences") * F.log(F.lit(float(total)) / F.col("documents")))
+    sink_parquet(index.repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id"), out)
+    return scan_parquet(lines.sparkSession, out)
+
+
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """The documents that hold a word, those that it marks most first."""
+    return index.where(F.col("word") == word.lower()).orderBy(F.desc("weight"), "doc_id")
+
+
 # --- jobs over a data folder -----------------------------------------------
 
+def prose_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return build_search_index(read_table(spark, data_dir, PROSE_TABLE), out or fresh_path(spark, "search-index"))
+
+
 def prose_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rows(read_table(spark, data_dir, PROSE_TABLE), "lines")
 
@@ -92,3 +118,12 @@ SELECT file_name, word, count(*) AS occurrences
 FROM (SELECT file_name, unnest({_TOKENS}) AS word FROM prose_lines) GROUP BY file_name, word"""
 
 SPOOL_LINES_SQL = "SELECT file_name, value FROM prose_lines"
+
+SEARCH_INDEX_SQL = r"""
+WITH words AS (
+  SELECT doc_id, line_no, lower(unnest(regexp_extract_all(value, '[\pL\pM\pN]+'))) AS word FROM prose_lines
+), found AS (
+  SELECT word, doc_id, count(*) AS occurrences, min(line_no) AS first_line FROM words WHERE regexp_matches(word, '[\pL\pN]') GROUP BY ALL)
+SELECT word, doc_id, occurrences, first_line, count(*) OVER (PARTITION BY word) AS documents,
+       round(occurrences * ln((SELECT count(DISTINCT doc_id) FROM prose_lines) / count(*) OVER (PARTITION BY word)), 9) AS weight
+FROM found"""

@@ -14,6 +14,8 @@ rows.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,15 @@ from loglens.operators.relational import (
     sorted_list_per_key,
     top_k,
 )
+from loglens.plans.access_log import parse_log
 from loglens.session import fresh_path, use_log_clock
 from loglens.sources.files import (
     read_table,
+    scan_parquet,
     scan_positional,
     scan_text,
     scan_text_with_file,
+    sink_parquet,
     sink_text,
 )
 
@@ -49,8 +54,26 @@ def user_id(value: str = "value"):
     return field(value, 2)
 
 
+def pseudonym(value: Column, kind: str, secret: str) -> Column:
+    """A stable stand-in for a name that cannot be found out by trying names without the secret.
+
+    Equal values of one kind get equal pseudonyms. NULL, '' and '-' name nobody and stay. The hash is nested, so that
+    it cannot be extended. The secret is part of the query plan: redact plans where event logs are shared.
+    """
+    inner = F.sha2(F.concat(F.lit(f"{secret}:{kind}:"), value), 256)
+    return F.when(value.isin("", "-"), value).otherwise(F.sha2(F.concat(F.lit(f"{secret}:"), inner), 256))
+
+
 # --- transforms ------------------------------------------------------------
 
+def pseudonymised_log(lines: DataFrame, secret: str) -> DataFrame:
+    """The web log without its raw lines, referrers and agents, with pseudonyms for addresses and users."""
+    named = lines.select("line_id", "value", pseudonym(client_ip(), "address", secret).alias("address"),
+                         pseudonym(user_id(), "visitor", secret).alias("visitor"))
+    return parse_log(named, keep=("line_id", "address", "visitor")).select(
+        "line_id", "address", "visitor", "datetime", "method", "endpoint", "status", "content_size")
+
+
 def lines_containing(lines: DataFrame, text: str) -> DataFrame:
     """Lines holding `text` as a literal, case-sensitive substring anywhere."""
     return lines.where(contains_text("value", text))
@@ -170,6 +193,14 @@ def export_client_ips(lines: DataFrame, target: str) -> None:
 
 # --- jobs over a data folder -----------------------------------------------
 
+def web_log_pseudonymised(spark: SparkSession, data_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Store a copy of the web log that can be given away; without a secret, a new one is made and forgotten."""
+    use_log_clock(spark)
+    out = out or fresh_path(spark, "web-log-copy")
+    sink_parquet(pseudonymised_log(read_table(spark, data_dir, WEB_TABLE), secret or secrets.token_hex(32)), out)
+    return scan_parquet(spark, out)
+
+
 def web_image_requests(spark: SparkSession, data_dir: str, text: str = ".jpg") -> DataFrame:
     return lines_containing(read_table(spark, data_dir, WEB_TABLE), text).select("line_id", "value")
 

@@ -9,8 +9,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from loglens.plans import populations, reading, traffic
+from loglens.plans import populations, prose, reading, traffic, visitors
+from tests.compare import assert_same_rows
 
 LINES = "line_id long, value string"
 
@@ -106,3 +108,23 @@ def test_nearest_codes_match_a_comparison_of_all(spark):
     for code, place in rows:
         nearest = sorted((km(place, other), name) for name, other in rows if name != code)[:4]
         assert [(name, pytest.approx(distance, abs=2e-6)) for distance, name in nearest] == [(name, far) for _, name, far in sorted(found[code])]
+
+
+def test_pseudonyms_are_stable_and_keep_counts(spark):
+    lines = spark.createDataFrame([(i, _line(user, "/a", i, ip)) for i, (user, ip) in enumerate(
+        [("7", "10.0.0.1"), ("7", "10.0.0.2"), ("-", "10.0.0.1"), ("007", "7")])] + [(9, ""), (10, "x")], "line_id long, value string")
+    first, again, other = ([row.asDict() for row in visitors.pseudonymised_log(lines, secret).orderBy("line_id").collect()] for secret in ("a", "a", "b"))
+    assert first == again and len(first) == 6
+    names = [row["visitor"] for row in first]
+    assert names[0] == names[1] != names[3] and names[2] == "-" and names[4:] == [None, None] and first[4]["address"] == ""
+    assert not {row["address"] for row in first} - {""} & {row["address"] for row in other}
+    assert first[3]["visitor"] != first[3]["address"] and "value" not in first[0]
+
+
+def test_search_index_matches_sql_and_reads_part_of_itself(spark, sf, tmp_path):
+    index = prose.prose_search_index(spark, sf, str(tmp_path / "index"))
+    assert_same_rows(index.withColumn("weight", F.round("weight", 9)), sf, prose.SEARCH_INDEX_SQL)
+    word = index.first()["word"]
+    found = prose.look_up(index, word.upper())
+    assert found.count() == found.first()["documents"]
+    assert "PushedFilters: [IsNotNull(word), EqualTo(word," in found._jdf.queryExecution().executedPlan().toString()
