@@ -89,7 +89,8 @@ def apply_host_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Per document: id, the five counts, base_failed, the host's failure_rate and kept.
 
-    `kept` is false if the document fails itself or if its host fails.
+    `kept` is false if the document fails itself or if its host fails. Null and empty texts fail. Repeated rows each count
+    and each return a row, also where they share an id. An empty table gives an empty result.
     """
     measured = measure_documents(docs, id_col, text_col, host_col).checkpoint()
     hosts = host_verdicts(measured, max_rate).withColumnRenamed("host", "of")

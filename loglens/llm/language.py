@@ -193,7 +193,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     `score` is the cosine to the nearest centroid, from 0 to 1. `rejected` marks texts that
     are farther from it than half the closeness seen for any text of that length in
     training. A null text, or one without letters, has the language `und`, the score 0 and is
-    rejected. Columns of these three names are replaced.
+    rejected. Columns of these three names are replaced. Every row is judged on its own, repeated ones alike; an empty
+    table gives an empty result.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     languages = model.languages

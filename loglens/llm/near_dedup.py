@@ -131,9 +131,26 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without those whose component keeps another one; columns as given."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    return docs.join(groups.where("NOT kept").select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    """The documents without those whose component keeps another one; columns as given.
+
+    If ids repeat, each text is judged under a number made of its id and its hash, so that none is lost to another
+    with the same id; of rows that are equal in both, one stays. Rows without an id all stay. An empty table gives an empty result.
+    """
+    ids = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count()
+    if ids.where("count > 1").isEmpty():
+        return _without_copies(docs, id_col, text_col, options)
+    number = F.shiftrightunsigned(F.xxhash64(text_col), 4)  # below 2^60
+    integral = isinstance(docs.schema[id_col].dataType, T.IntegralType)
+    key = (F.col(id_col).cast("decimal(19,0)") * F.lit(2**60).cast("decimal(19,0)") + number if integral
+           else F.concat(F.col(id_col).cast("string"), F.lit("\n"), F.lpad(number.cast("string"), 19, "0")))
+    keyed = docs.withColumn("__row", key.cast("decimal(38,0)") if integral else key)
+    kept = _without_copies(keyed, "__row", text_col, options)
+    return kept.where("__row IS NULL").unionByName(kept.where("__row IS NOT NULL").dropDuplicates(["__row"])).select(docs.columns)
+
+
+def _without_copies(docs: DataFrame, id_col: str, text_col: str, options: dict) -> DataFrame:
+    copies = near_duplicate_groups(docs, id_col, text_col, **options).where("NOT kept").select(id_col).distinct()
+    return docs.join(copies, id_col, "left_anti").select(docs.columns)
 
 
 def _band_keys():

@@ -308,7 +308,10 @@ def _weigh(sample: DataFrame, terms: list[str], sizes: dict[int, int]) -> Toxici
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The documents with `score` added, from 0 (no term found, empty and null texts too) to 1; a column of that name is replaced."""
+    """The documents with `score` added, from 0 (no term found, empty and null texts too) to 1; a column of that name is replaced.
+
+    Every row is judged on its own, so repeated rows and ids get the same score for the same text. An empty table gives an empty result.
+    """
     kept = [c for c in docs.columns if c != "score"]
 
     @F.pandas_udf("double")

@@ -19,7 +19,7 @@ from loglens.llm.language import fit_language_model, identify_language
 from loglens.llm.licenses import scan_licenses
 from loglens.llm.line_dedup import drop_repeated_lines, repeated_lines
 from loglens.llm.mixture import mix_sources, source_targets
-from loglens.llm.near_dedup import near_duplicate_groups
+from loglens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from loglens.llm.passages import remove_repeated_passages
 from loglens.llm.toxicity import LexiconAutomaton, allowed_edits, fit_toxicity_model, score_toxicity
 
@@ -288,6 +288,13 @@ def test_rows_with_one_id_lose_no_text_of_their_own(spark):
     kept = sorted(bytes(row["kept"]).decode() for row in remove_repeated_passages(docs.repartition(3)).collect())
     assert kept == sorted(["", "", "", passage + "x", longer, "short", "short"])
 
+    first, near, apart = (_words(rng, 40, 900) for _ in range(3))
+    near = [*first[:-1], "changed"]
+    rows = [(-4, first), (2, near), (2, apart), (2, apart), (None, near)]
+    for kind in ("long", "string"):
+        docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], schema).withColumn("doc_id", F.col("doc_id").cast(kind))
+        assert sorted(row["text"] for row in drop_near_duplicates(docs).collect()) == sorted(map(" ".join, (first, apart, near)))
+
     items = spark.createDataFrame([(1, " ".join(_words(rng, 12)))], "item_id long, text string")
     leaked = items.first()["text"]
     docs = spark.createDataFrame([(1, leaked), (1, other), (None, leaked), (None, line)], schema)
