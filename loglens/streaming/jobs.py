@@ -136,9 +136,11 @@ def read_printed(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, PRINTED_SCHEMA).select("file_name", "value")
 
 
-def to_parquet(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+def to_parquet(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
+               partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append every row to a Parquet table folder."""
-    return run(rows.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    writer = rows.writeStream.format("parquet").option("path", out)
+    return run(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, trigger)
 
 
 def to_time_bucket_archive(lines: DataFrame, out: str, checkpoint: str, time_col: str | None = None,
@@ -245,10 +247,13 @@ def read_window_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ingest_access_logs(lines: DataFrame, out: str, checkpoint: str,
-                       trigger: str | None = None) -> StreamingQuery:
-    """Parse every new log line and append it to a Parquet table."""
+                       trigger: str | None = None, by_day: bool = False) -> StreamingQuery:
+    """Parse every new log line and append it to a Parquet table, with `by_day` in a folder for each log day."""
     use_log_clock(lines.sparkSession)
-    return to_parquet(parse_log(lines), out, checkpoint, trigger)
+    parsed = parse_log(lines)
+    if by_day:
+        return to_parquet(parsed.withColumn("day", F.to_date("datetime")), out, checkpoint, trigger, ("day",))
+    return to_parquet(parsed, out, checkpoint, trigger)
 
 
 def running_visits(lines: DataFrame, out: str, checkpoint: str, gap: int = 1800, trigger: str | None = None) -> StreamingQuery:
