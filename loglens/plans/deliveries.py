@@ -2,6 +2,8 @@
 
 Each load writes its own folder under `store`, `quarantine` and, last of all, `receipts`. Readers keep the
 loads that have a receipt, so one that was broken off leaves nothing behind and can be run again.
+
+The store has a folder for each log day. Equal lines have equal dates, so a load is compared with its own days only.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from loglens.plans.access_log import LINES_TABLE, LOG_SCHEMA, PARSED_LOG_SQL, pa
 from loglens.session import fresh_path, use_log_clock
 from loglens.sources.files import read_table
 
-STORE_SCHEMA = f"line_id bigint, file_name string, {LOG_SCHEMA}, digest string"
+STORE_SCHEMA = f"line_id bigint, file_name string, {LOG_SCHEMA}, digest string, day date"
 QUARANTINE_SCHEMA = "line_id bigint, file_name string, value string"
 RECEIPT_SCHEMA = "file_name string, lines bigint, loaded bigint, repeated bigint, rejected bigint"
 
@@ -57,6 +59,7 @@ def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     taken as complete: lines that arrive for a file after its load are left out. One load runs at a time.
     """
     spark = lines.sparkSession
+    use_log_clock(spark)
     known = receipts(spark, folder).select(F.col("file_name").alias("known"))
     new = lines.join(known, F.col("file_name").eqNullSafe(F.col("known")), "left_anti")
     if new.isEmpty():
@@ -64,19 +67,24 @@ def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     load = uuid.uuid4().hex
     store, quarantine = (f"{folder}/{name}/load={load}" for name in ("store", "quarantine"))
 
-    parsed = parse_log(new, keep=("line_id", "file_name", "value"))
+    staged = fresh_path(spark, "parsed-delivery")
+    parse_log(new, keep=("line_id", "file_name", "value")).withColumn("day", F.to_date("datetime")).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
     parsed.where(_UNREADABLE).select("line_id", "file_name", "value").write.parquet(quarantine)
     readable = parsed.where(f"NOT ({_UNREADABLE})").withColumn("digest", F.sha2("value", 256)).drop("value")
     # Copies are combined before the shuffle, however many there are.
-    first = readable.groupBy("digest").agg(F.min(F.struct(*[c for c in readable.columns if c != "digest"])).alias("line"))
-    (first.join(stored_requests(spark, folder).select("digest"), "digest", "left_anti")
-     .select("line.*", "digest").write.parquet(store))
+    first = (readable.groupBy("day", "digest")
+             .agg(F.min(F.struct(*[c for c in readable.columns if c not in ("day", "digest")])).alias("line")))
+    days = [row["day"] for row in readable.select("day").distinct().collect()]
+    known = stored_requests(spark, folder).where(F.col("day").isin(days)).select("day", "digest")
+    (first.join(known, ["day", "digest"], "left_anti").select("line.*", "digest", "day").hint("rebalance", "day")
+     .write.partitionBy("day").parquet(store))
 
     def per_file(rows: DataFrame, name: str) -> DataFrame:
         counts = {c: F.count(F.lit(1)) if c == name else F.lit(0).cast("bigint") for c in ("lines", "loaded", "rejected")}
         return rows.groupBy("file_name").agg(*[count.alias(c) for c, count in counts.items()])
 
-    counted = (per_file(new, "lines").unionByName(per_file(spark.read.schema(STORE_SCHEMA).parquet(store), "loaded"))
+    counted = (per_file(parsed, "lines").unionByName(per_file(spark.read.schema(STORE_SCHEMA).parquet(store), "loaded"))
                .unionByName(per_file(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine), "rejected")))
     (counted.groupBy("file_name").agg(*[F.sum(c).alias(c) for c in ("lines", "loaded", "rejected")])
      .select("file_name", "lines", "loaded", (F.col("lines") - F.col("loaded") - F.col("rejected")).alias("repeated"), "rejected")
@@ -85,7 +93,6 @@ def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def access_log_delivery_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    use_log_clock(spark)
     lines = read_table(spark, data_dir, LINES_TABLE).select("line_id", "file_name", "value")
     return load_deliveries(lines, folder or fresh_path(spark, "deliveries"))
 

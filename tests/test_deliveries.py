@@ -35,3 +35,15 @@ def test_a_load_without_a_receipt_is_ignored(spark, tmp_path):
     broken.write.parquet(f"{folder}/quarantine/load=0")
     assert _rows(deliveries.load_deliveries(lines, folder)) == [("a", 1, 1, 0, 0)]
     assert deliveries.quarantined_lines(spark, folder).isEmpty()
+
+
+def test_a_load_reads_the_store_of_its_own_days_only(spark, tmp_path):
+    def delivery(name, *days):
+        return spark.createDataFrame([(day, name, f'h - - [{day:02d}/Jun/2025:00:00:00 -0400] "GET / HTTP/1.0" 200 1') for day in days], "line_id long, file_name string, value string")
+
+    folder = str(tmp_path / "requests")
+    deliveries.load_deliveries(delivery("a", 1, 2), folder)
+    for path in (tmp_path / "requests" / "store").glob("load=*/day=2025-06-01/*.parquet"):
+        path.write_bytes(b"unreadable")
+        (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
+    assert _rows(deliveries.load_deliveries(delivery("b", 2, 3), folder)) == [("a", 2, 2, 0, 0), ("b", 2, 1, 1, 0)]
