@@ -36,6 +36,7 @@ ROWS_PER_BAND = 4
 BATCH = 32
 BLOCK_SIZE = 2**18  # shingles and signature values of the texts that a task compares with as many others
 MISS_PROBABILITY = 1e-6
+PAIRS_PER_PART = 256  # pairs of one leader that are compared together, about
 
 _SIZE = BANDS * ROWS_PER_BAND
 _RANDOM = np.random.default_rng(7)
@@ -110,13 +111,15 @@ def near_duplicate_groups(
                .agg(F.min("id").alias("node"), F.first("signature").alias("signature")).checkpoint())
     buckets = classes.select("node", "n_shingles", F.posexplode(_band_keys()).alias("band", "bucket"))
     shared = (buckets.join(buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-                           .where("n > 1").drop("n"), "bucket").checkpoint())
+                           .where("n > 1"), "bucket").checkpoint())
     texts = stored(rows.join(shared.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), "texts")
 
     signatures = classes.select("node", "signature")
 
-    led = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    first = _exact(_likely(led, signatures, id_type, percent, miss_probability), texts, id_type, ngram, percent).checkpoint()
+    led = (shared.where("node <> leader").groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.max("n").alias("n"))
+           .select("a", "b", F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / PAIRS_PER_PART)).alias("part")))
+    likely = _likely(led, signatures, id_type, percent, miss_probability).checkpoint()
+    first = _exact(likely, texts, id_type, ngram, percent).checkpoint()
     located = (shared.join(connected_components(first), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     more = _links_in_blocks(_blocks(located), signatures, texts, id_type, ngram, percent, miss_probability).checkpoint()
@@ -261,17 +264,26 @@ def _pair_schema(id_type: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
 
 
+def _side_by_side(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b, part) with the value of each node (id, value).
+
+    A leader may have very many pairs, so its value goes once to each part of them, and they are spread over tasks.
+    """
+    leaders = pairs.select("a", "part").distinct().join(nodes.select(F.col("id").alias("a"), F.col("value").alias("value_a")), "a")
+    return (pairs.join(nodes.select(F.col("id").alias("b"), F.col("value").alias("value_b")), "b")
+            .join(leaders, ["a", "part"]).select("a", "b", "part", "value_a", "value_b"))
+
+
 def _likely(pairs: DataFrame, signatures: DataFrame, id_type: T.DataType, percent: int, miss: float) -> DataFrame:
     least = least_agreements(percent, miss)
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, _SIZE) for i in (2, 3))
-            yield batch.select([0, 1]).take(pa.array(_agreeing(left, right, least)))
+            left, right = (batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, _SIZE) for i in (3, 4))
+            yield batch.select([0, 1, 2]).take(pa.array(_agreeing(left, right, least)))
 
-    with_left = pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
-    with_both = with_left.join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b")
-    return with_both.select("a", "b", "sig_a", "sig_b").mapInArrow(prune, _pair_schema(id_type))
+    both = _side_by_side(pairs, signatures.select(F.col("node").alias("id"), F.col("signature").alias("value")))
+    return both.mapInArrow(prune, _pair_schema(id_type).add("part", T.LongType()))
 
 
 def _exact(pairs: DataFrame, texts: DataFrame, id_type: T.DataType, ngram: int, percent: int) -> DataFrame:
@@ -280,14 +292,12 @@ def _exact(pairs: DataFrame, texts: DataFrame, id_type: T.DataType, ngram: int,
         for batch in batches:
             linked = []
             for row in range(batch.num_rows):
-                text = batch.column(2)[row].as_py()
+                text = batch.column(3)[row].as_py()
                 if text != last:
                     last, left = text, shingles(word_hashes(folded_words(text)), ngram)
-                right = shingles(word_hashes(folded_words(batch.column(3)[row].as_py())), ngram)
+                right = shingles(word_hashes(folded_words(batch.column(4)[row].as_py())), ngram)
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 linked.append(common > 0 and 100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    with_left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_left.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, _pair_schema(id_type)).distinct()
+    return _side_by_side(pairs, texts.withColumnRenamed("text", "value")).mapInArrow(compare, _pair_schema(id_type)).distinct()

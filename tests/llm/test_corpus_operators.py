@@ -86,6 +86,7 @@ def test_near_duplicates_match_brute_force(spark):
 
 def test_large_groups_of_changed_copies_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SIZE", 4000)  # several blocks per bucket
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_PART", 10)  # and several parts per leader
     rng = random.Random(11)
     base = [f"w{i}" for i in range(120)]
     texts = []
