@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +18,8 @@ from loglens.plans.visitors import WEB_TABLE, user_id
 from loglens.session import use_log_clock
 from loglens.sources.files import read_table
 
-ARTICLES_PER_BLOCK = 1000
-READERS_PER_PART = 4000
+ARTICLES_PER_BLOCK = 2000
+READS_PER_BLOCK = 50_000  # for each block there is: the number of blocks grows with the root of the reads
 
 
 def article_readers(lines: DataFrame, text: str = "KBDOC") -> DataFrame:
@@ -26,44 +29,63 @@ def article_readers(lines: DataFrame, text: str = "KBDOC") -> DataFrame:
             .select(F.col("endpoint").alias("article"), "user_id").distinct())
 
 
-def shared_readers(reads: DataFrame, articles_per_block: int = ARTICLES_PER_BLOCK, readers_per_part: int = READERS_PER_PART) -> DataFrame:
+def shared_readers(reads: DataFrame, articles_per_block: int = ARTICLES_PER_BLOCK, reads_per_block: int = READS_PER_BLOCK,
+                   k: int | None = None) -> DataFrame:
     """(article, related, shared_readers) of every two articles with a reader in common, in both directions.
 
-    Readers and articles make a table of zeros and ones. It is cut into parts of some thousand readers and blocks
-    of about a thousand articles; a task multiplies two blocks of a part and returns only counts. A reader of very many
-    articles is therefore spread over the blocks, and never makes a row for each pair of articles.
+    Articles are dealt into blocks, and a user becomes one row for every two blocks that they read in. A task gets all such
+    rows of two blocks, so its counts are final. With `k` it returns only those that can be among an article's first k (most
+    shared readers first, then by name), so that a reader of very many articles does not make a row for each pair of them.
     """
-    sizes = reads.agg(F.approx_count_distinct("article"), F.approx_count_distinct("user_id")).first()
-    blocks, parts = sizes[0] // articles_per_block + 1, sizes[1] // readers_per_part + 1
-    own, other = F.col("block"), F.col("other")
-    cells = (reads.select("article", "user_id", F.pmod(F.xxhash64("article"), F.lit(blocks)).alias("block"),
-                          F.pmod(F.xxhash64("user_id"), F.lit(parts)).alias("part"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-
-    def multiply(group: pa.Table) -> pa.Table:
-        block = group["block"].to_numpy()
-        readers, reader = np.unique(group["user_id"].to_numpy(), return_inverse=True)
-        names, tables = [], []
-        for side in ("low", "high"):
-            rows = np.flatnonzero(block == group[side][0].as_py())
-            articles, article = np.unique(group["article"].to_numpy()[rows], return_inverse=True)
-            table = np.zeros((len(readers), len(articles)), dtype=np.float32)
-            table[reader[rows], article] = 1
-            names.append(articles)
-            tables.append(table)
-        counts = tables[0].T @ tables[1]
-        left, right = np.nonzero(counts)
-        pairs = [names[0][left], names[1][right]]
-        found = counts[left, right].astype(np.int64)
-        if group["low"][0] != group["high"][0]:  # within one block, both directions are there already
-            pairs, found = [np.concatenate(pairs), np.concatenate(pairs[::-1])], np.tile(found, 2)
-        different = pairs[0] != pairs[1]
-        return pa.table({"article": pa.array(pairs[0][different], pa.string()), "related": pa.array(pairs[1][different], pa.string()),
-                         "n": found[different]})
-
-    counted = (cells.select("article", "user_id", "block", "part", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-               .groupBy("part", "low", "high").applyInArrow(multiply, "article string, related string, n long"))
-    return counted.groupBy("article", "related").agg(F.sum("n").alias("shared_readers"))
+    articles, n = reads.agg(F.approx_count_distinct("article"), F.count(F.lit(1))).first()
+    blocks = max(articles // articles_per_block, math.isqrt(n // reads_per_block)) + 1
+    own = (reads.groupBy("user_id", F.pmod(F.xxhash64("article"), F.lit(blocks)).alias("block"))
+           .agg(F.collect_list("article").alias("articles")))
+    low, high = (own.select("user_id", F.col("block").alias(side), F.col("articles").alias(f"{side}_articles")) for side in ("low", "high"))
+    both = low.join(high, "user_id").where("low < high OR low = high AND size(low_articles) > 1").drop("user_id")
+
+    def count(group: pa.Table) -> pa.Table:
+        names, places, sizes = zip(*(_numbered(group[f"{side}_articles"]) for side in ("low", "high")), strict=True)
+        counts = np.zeros((len(names[0]), len(names[1])), dtype=np.int64)
+        each = [np.split(place, np.cumsum(size)[:-1]) for place, size in zip(places, sizes, strict=True)]
+        many = sizes[0] * sizes[1] > counts.size / 100  # for these, a product of tables is faster
+        for i in np.flatnonzero(~many):
+            counts[each[0][i][:, None], each[1][i]] += 1
+        many = np.flatnonzero(many)
+        for start in range(0, len(many), 1000):
+            tables = [np.zeros((1000, len(name)), dtype=np.float32) for name in names]
+            for row, i in enumerate(many[start:start + 1000]):
+                tables[0][row, each[0][i]] = tables[1][row, each[1][i]] = 1
+            counts += (tables[0].T @ tables[1]).astype(np.int64)
+        if group["low"][0] == group["high"][0]:  # both directions are there already
+            np.fill_diagonal(counts, 0)
+            return _best(names[0], names[1], counts, k)
+        return pa.concat_tables([_best(names[0], names[1], counts, k), _best(names[1], names[0], counts.T, k)])
+
+    return both.groupBy("low", "high").applyInArrow(count, "article string, related string, shared_readers long")
+
+
+def _numbered(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different texts of all lists in order, the place there of each text, and the length of each list."""
+    lists = lists.combine_chunks()
+    texts = lists.flatten().dictionary_encode()
+    order = pc.sort_indices(texts.dictionary).to_numpy()
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    return texts.dictionary.take(pa.array(order)), place[texts.indices.to_numpy()], pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
+def _best(articles: pa.Array, related: pa.Array, counts: np.ndarray, k: int | None) -> pa.Table:
+    """A row for each count above 0, or for the k highest of each article, of equal ones those with the first names."""
+    width = len(related)
+    if k is None or k >= width:
+        row, column = np.nonzero(counts)
+    else:
+        column = np.argpartition(np.arange(width) - counts * width, k, axis=1)[:, :k].ravel()
+        row = np.repeat(np.arange(len(articles)), k)
+        found = counts[row, column] > 0
+        row, column = row[found], column[found]
+    return pa.table({"article": articles.take(pa.array(row)), "related": related.take(pa.array(column)), "shared_readers": counts[row, column]})
 
 
 def related_articles(lines: DataFrame, k: int = 5, text: str = "KBDOC") -> DataFrame:
@@ -71,7 +93,7 @@ def related_articles(lines: DataFrame, k: int = 5, text: str = "KBDOC") -> DataF
     reads = article_readers(lines, text)
     readers = reads.groupBy("article").agg(F.count(F.lit(1)).alias("readers"))
     best_first = Window.partitionBy("article").orderBy(F.desc("shared_readers"), "related")
-    ranked = shared_readers(reads).withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
+    ranked = shared_readers(reads, k=k).withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
     return ranked.join(readers, "article").select("article", "position", "related", "shared_readers", "readers")
 
 

@@ -34,6 +34,21 @@ def test_shared_readers_match_a_count_of_pairs_in_blocks_of_any_size(spark, size
     assert len(found) == len(expected) and {(row[0], row[1]): row[2] for row in found} == expected
 
 
+@pytest.mark.parametrize("sizes", [(1000, 4000), (5, 7)])
+def test_a_reader_of_all_articles_makes_no_row_for_each_pair(spark, sizes):
+    reads = [(f"a{i:03d}", "reads all") for i in range(120)] + [(f"a{i:03d}", f"u{i % 7}") for i in range(0, 120, 3)]
+    frame = spark.createDataFrame(reads, "article string, user_id string")
+    blocks = max(120 // sizes[0], math.isqrt(len(reads) // sizes[1])) + 2
+    found = reading.shared_readers(frame, *sizes, k=2).collect()
+    assert len(found) <= 120 * 2 * blocks < 120 * 119
+    readers = defaultdict(set)
+    for article, user in reads:
+        readers[article].add(user)
+    for article in readers:
+        ranked = sorted((-len(readers[article] & readers[other]), other) for other in readers if other != article)
+        assert sorted((-row[2], row[1]) for row in found if row[0] == article)[:2] == ranked[:2]
+
+
 def test_related_articles_leave_out_anonymous_users_and_mentions_elsewhere(spark):
     rows = [_line(user, f"/KBDOC-{n}.html") for user, n in [("1", 1), ("1", 2), ("2", 1), ("2", 2), ("2", 3), ("-", 4), ("-", 1), ("3", 5)]]
     rows += [_line("1", "/x.html").replace('"-"', '"/KBDOC-9"'), "", "KBDOC"]
