@@ -17,7 +17,10 @@ available and stops; pass an interval such as '5 seconds' to keep it running.
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -117,16 +120,25 @@ def to_text(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = N
                checkpoint, trigger)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each batch as one compressed text."""
+    for batch in batches:
+        yield pa.record_batch({"text": [zlib.compress(b"".join(batch["line"].to_pylist()))]})
+
+
 def to_console(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
     """Print every new line with its file at each interval, whole and once, and keep what was printed under `out`.
 
     Each micro-batch is stored first and printed from there a part at a time, so a large one needs no memory on the
-    driver, and a batch that was already printed is not printed again after a restart. The query runs until stopped.
+    driver, and a batch that was already printed is not printed again after a restart. The text reaches the driver
+    compressed. The query runs until stopped.
     """
     def show(batch: DataFrame, target: str) -> None:
         batch.select("file_name", "value").write.mode("error").parquet(target)
-        for row in batch.sparkSession.read.schema(PRINTED_SCHEMA).parquet(target).toLocalIterator():
-            print(f"{row['file_name']}: {row['value']}")
+        stored = batch.sparkSession.read.schema(PRINTED_SCHEMA).parquet(target)
+        lines = stored.select(F.concat("file_name", F.lit(": "), "value", F.lit("\n")).cast("binary").alias("line"))
+        for row in lines.mapInArrow(_compressed, "text binary").toLocalIterator():
+            print(zlib.decompress(row["text"]).decode("utf-8", "replace"), end="")
 
     return run(lines.writeStream.foreachBatch(write_batch_once(out, show)), checkpoint, trigger, wait=False)
 

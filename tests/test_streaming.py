@@ -155,6 +155,26 @@ def test_console_prints_every_line_once_and_whole(spark, tmp_path, capsys):
     assert sorted(capsys.readouterr().out.splitlines()) == sorted(f"{name}: {line}" for name, line in expected)
 
 
+def test_console_gets_lines_compressed(spark, tmp_path, capsys, monkeypatch):
+    frame, sent = type(spark.range(0)), []
+    fetch = frame.toLocalIterator
+
+    def counted(self, *args, **kwargs):
+        for row in fetch(self, *args, **kwargs):
+            sent.append(sum(len(value) for value in row))
+            yield row
+
+    monkeypatch.setattr(frame, "toLocalIterator", counted)
+    lines = [f"café {i} of a longer text, {i * i} words" for i in range(5000)]
+    folder = spool(str(tmp_path / "spool"), [("story_0.txt", lines)])
+    with open(os.path.join(folder, "story_1.txt"), "wb") as fh:
+        fh.write(b"caf\xe9\n")  # made up for the test: a line that is not UTF-8
+    streams.stream_console_lines(spark, folder, "1 second", str(tmp_path / "out"), str(tmp_path / "ck"))
+    expected = [f"story_0.txt: {line}" for line in lines] + ["story_1.txt: caf\ufffd"]
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(expected)
+    assert 0 < sum(sent) < sum(map(len, expected)) / 2
+
+
 def _events(rows):
     return [json.dumps(row) for row in rows]
 
