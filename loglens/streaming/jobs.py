@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,11 @@ from loglens.streaming.batches import (
 )
 
 PRINTED_SCHEMA = "file_name string, value string"
+# Spark's default state store holds all rows in the executors' heap; this one keeps them on their disks.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
@@ -287,12 +293,25 @@ def read_visits(spark: SparkSession, out: str, gap: int = 1800) -> DataFrame:
 
 # --- streams joined with each other -----------------------------------------
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk, unless the session names a state store of its own."""
+    unset = [key for key in DISK_STATE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, DISK_STATE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def requests_with_accounts(lines: DataFrame, accounts: DataFrame, out: str, checkpoint: str, wait: str = "1 day",
                            trigger: str | None = None) -> StreamingQuery:
     """Append the account holder's name to each request (line_id, value), whichever of the two arrives first.
 
     A line waits for its account no longer than `wait` and is then forgotten; accounts, of which there are few, are kept.
-    Equal account rows are one record.
+    Equal account rows are one record. Waiting lines lie on the executors' disks, so their number is not bound by memory.
     """
     arrived = F.current_timestamp()
     records = (accounts.withColumn("known_at", arrived).withWatermark("known_at", "0 seconds").dropDuplicates(accounts.columns)
@@ -301,4 +320,5 @@ def requests_with_accounts(lines: DataFrame, accounts: DataFrame, out: str, chec
                 .withColumn("asked_at", arrived).withWatermark("asked_at", "0 seconds"))
     in_time = F.expr(f"user_id = holder AND known_at <= asked_at + INTERVAL {wait}")
     joined = requests.join(records, in_time).select("line_id", "user_id", "first_name", "last_name")
-    return to_parquet(joined, out, checkpoint, trigger)
+    with state_on_disk(lines.sparkSession):
+        return to_parquet(joined, out, checkpoint, trigger)

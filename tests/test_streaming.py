@@ -9,7 +9,7 @@ import time
 
 from loglens.plans import streams
 from loglens.streaming import jobs
-from loglens.streaming.spool import spool_lines
+from loglens.streaming.spool import spool_events, spool_lines
 
 
 def spool(folder, files):
@@ -218,6 +218,21 @@ def test_requests_meet_accounts_that_arrive_before_or_after_them(spark, tmp_path
             [(1, "7", "Al", "L"), (1, "7", None, "L"), (4, "7", "Al", "L"), (4, "7", None, "L"), *late], key=repr)
 
 
+def test_requests_wait_for_accounts_on_disk(spark, tmp_path):
+    # Made-up events for the test.
+    spool(str(tmp_path / "lines"), [("a.json", _events([{"line_id": 1, "value": "10.0.0.1 - 7 rest"}]))])
+    spool(str(tmp_path / "holders"), [("a.json", _events([{"user_id": "8", "first_name": "Bo", "last_name": "L"}]))])
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    query = jobs.requests_with_accounts(
+        spool_events(spark, str(tmp_path / "lines"), streams.WEB_EVENT_SCHEMA),
+        spool_events(spark, str(tmp_path / "holders"), "user_id string, first_name string, last_name string").drop("file_name"),
+        str(tmp_path / "out"), str(tmp_path / "ck"))
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all("rocksdbSstFileSize" in state["customMetrics"] for state in states)
+    assert spark.conf.get(store) == before
+
+
 def test_attempt_without_a_marker_is_never_read(spark, tmp_path):
     from loglens.streaming.batches import parquet_writer, read_batches, write_batch_once
 
